@@ -9,6 +9,7 @@ answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmetrics.operators import (
     approx,
@@ -20,8 +21,10 @@ from playmetrics.operators import (
     reports,
     retention,
 )
+from playmetrics.plans import ingest
 from playmetrics.plans.warehouse import Warehouse
-from playmetrics.sources.raw import read_raw
+from playmetrics.sources import shards
+from playmetrics.sources.raw import read_raw, read_table
 
 
 def raw_path(data_dir: str) -> str:
@@ -408,3 +411,21 @@ def approx_content_players(spark, data_dir):
 
 def weekly_retention_cohorts(spark, data_dir):
     return retention.weekly_retention_cohorts(warehouse(spark, data_dir).core_events)
+
+
+# --- ingest ---------------------------------------------------------------------------
+
+
+def discover_shards(spark, data_dir):
+    return shards.discover_shards(read_table(spark, data_dir, "source_shards"))
+
+
+def plan_shard_resume(spark, data_dir, overwrite: bool = False):
+    """Restart decision per daily shard against the object-store listing."""
+    listing = read_table(spark, data_dir, "source_shards")
+    found = shards.discover_shards(listing).where(F.col("event_date").isNotNull())
+    counts = shards.rows_per_date(read_raw(spark, raw_path(data_dir)), "source_rows").select(
+        shards.shard_name_of(F.col("event_date")).alias("shard_name"), "source_rows"
+    )
+    objects = read_table(spark, data_dir, "landed_objects")
+    return ingest.plan_shard_resume(found, counts, objects, overwrite).drop("dataset_id")
