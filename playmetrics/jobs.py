@@ -429,3 +429,42 @@ def plan_shard_resume(spark, data_dir, overwrite: bool = False):
     )
     objects = read_table(spark, data_dir, "landed_objects")
     return ingest.plan_shard_resume(found, counts, objects, overwrite).drop("dataset_id")
+
+
+# --- publishing jobs (write below the session's shared checkpoint folder) --------------
+
+
+def _publish_root(spark: SparkSession) -> str:
+    from playmetrics.session import scratch_path
+
+    return scratch_path(spark, "warehouse")
+
+
+def raw_to_staging(spark, data_dir):
+    from playmetrics.plans import warehouse as W
+
+    counts, _ = W.raw_to_staging(read_raw(spark, raw_path(data_dir)), _publish_root(spark))
+    return counts
+
+
+def staging_to_core(spark, data_dir):
+    from playmetrics.plans import warehouse as W
+
+    root = _publish_root(spark)
+    W.raw_to_staging(read_raw(spark, raw_path(data_dir)), root)
+    return W.staging_to_core(spark, root)[0]
+
+
+def core_to_marts(spark, data_dir):
+    from playmetrics.plans import warehouse as W
+
+    root = _publish_root(spark)
+    W.raw_to_staging(read_raw(spark, raw_path(data_dir)), root)
+    W.staging_to_core(spark, root)
+    return W.core_to_marts(spark, root)[0]
+
+
+def rebuild_warehouse(spark, data_dir):
+    from playmetrics.plans import warehouse as W
+
+    return W.rebuild_warehouse(read_raw(spark, raw_path(data_dir)), _publish_root(spark))[0]

@@ -119,3 +119,259 @@ MART_TABLES = [
     "dim_event", "dim_date", "dim_user", "dim_game_content", "fact_events", "daily_kpis",
     "gameplay_performance",
 ]
+
+
+# --- publishing ----------------------------------------------------------------
+
+# Physical layout of each published table: 'date' tables are partitioned by
+# event_date, 'range' tables grow with the data and are range-partitioned
+# files, 'single' tables are bounded (days, names, content) and get one file.
+LAYOUT = {
+    "stg_events": ("date", ["event_date", "event_name"]),
+    "stg_event_params": ("date", ["event_date", "parameter_name"]),
+    "stg_user_properties": ("date", ["event_date", "property_name"]),
+    "core_events": ("date", ["event_date", "event_name"]),
+    "core_event_params": ("date", ["event_date", "parameter_name"]),
+    "core_user_properties": ("date", ["event_date", "property_name"]),
+    "fact_events": ("date", ["event_date", "event_name"]),
+    "dim_user": ("range", ["user_pseudo_id"]),
+    "dim_event": ("single", ["event_group", "event_name"]),
+    "dim_date": ("single", ["calendar_date"]),
+    "daily_kpis": ("single", ["calendar_date"]),
+    "dim_game_content": ("single", ["game_mode", "content_sort_order"]),
+    "gameplay_performance": ("single", ["game_mode", "content_sort_order"]),
+}
+LAYER_OF = {
+    **{t: "staging" for t in STAGING_TABLES},
+    **{t: "core" for t in CORE_TABLES},
+    **{t: "mart" for t in MART_TABLES},
+}
+
+
+class Published:
+    """Tables of a warehouse root laid out as ``<root>/<layer>/<table>/``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{LAYER_OF[name]}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a table in full, laid out by LAYOUT, register it, and return it re-read.
+
+        Date-partitioned tables are range-partitioned on (date, name) before
+        the write, so each task writes a contiguous, sorted slice of few
+        dates (a heavy date is split by the sampling) instead of one file per
+        date per task.  Bounded tables are written as one sorted file after a
+        shuffle into one partition, so the work before it stays parallel.
+        """
+        kind, sort_cols = LAYOUT[name]
+        if kind == "single":
+            laid = df.repartition(1).sortWithinPartitions(*sort_cols)
+        else:
+            laid = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+        writer = laid.write.mode("overwrite")
+        if kind == "date":
+            writer = writer.partitionBy("event_date")
+        writer.parquet(self.path(name))
+        self._register(name, kind == "date")
+        return self.read(name)
+
+    def _register(self, name: str, partitioned: bool) -> None:
+        layer = LAYER_OF[name]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        table = f"{layer}.{name}"
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(table)
+
+
+def _count_rows(tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            *([F.lit(layer).alias("layer")] if layer else []),
+            F.lit(name).alias("table_name"), "row_count",
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def raw_to_staging(
+    raw: DataFrame, root: str, loaded_at: dt.datetime | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write the three staging tables; return their row counts and the staging checks."""
+    from playmetrics.operators import quality
+
+    pub = Published(raw.sparkSession, root)
+    w = Warehouse(raw, loaded_at)
+    written = {name: pub.write(name, w.table(name)) for name in STAGING_TABLES}
+    checks = {
+        "stg_events_profile": quality.stg_events_profile(written["stg_events"]),
+        "stg_params_profile": quality.stg_params_profile(written["stg_event_params"]),
+        "stg_params_slot_audit": quality.stg_params_slot_audit(written["stg_event_params"]),
+        "stg_properties_profile": quality.stg_properties_profile(written["stg_user_properties"]),
+        "stg_properties_slot_audit": quality.stg_properties_slot_audit(
+            written["stg_user_properties"]
+        ),
+        "stg_coverage": quality.stg_coverage(
+            written["stg_events"], written["stg_event_params"], written["stg_user_properties"]
+        ),
+    }
+    return _count_rows(written), checks
+
+
+def staging_to_core(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Deduplicate the published staging tables into the core tables.
+
+    Deduplication runs across all dates.  The job stops if a core key is
+    repeated or a child row has no parent event.
+    """
+    from pyspark.sql import functions as F
+
+    from playmetrics.operators import quality
+
+    pub = Published(spark, root)
+    stg = {name: pub.read(name) for name in STAGING_TABLES}
+    events = pub.write("core_events", core.core_events(stg["stg_events"]))
+    params = pub.write(
+        "core_event_params", core.core_event_params(stg["stg_event_params"], events)
+    )
+    props = pub.write(
+        "core_user_properties", core.core_user_properties(stg["stg_user_properties"], events)
+    )
+    checks = {
+        "core_events_profile": quality.core_events_profile(events),
+        "dedup_reconciliation": quality.dedup_reconciliation(stg["stg_events"], events),
+        "core_params_profile": quality.core_params_profile(params),
+        "core_params_duplicates": quality.core_params_duplicates(params),
+        "core_params_orphans": quality.core_params_orphans(params, events),
+        "core_properties_profile": quality.core_properties_profile(props),
+        "core_properties_duplicates": quality.core_properties_duplicates(props),
+        "core_properties_orphans": quality.core_properties_orphans(props, events),
+        "key_property_coverage": quality.key_property_coverage(props),
+    }
+    for check in ("core_params_duplicates", "core_params_orphans", "core_properties_duplicates",
+                  "core_properties_orphans"):
+        values = checks[check].first()
+        if any(v for v in values):
+            raise RuntimeError(f"core check {check} failed: {values.asDict()}")
+    profile = checks["core_events_profile"].first()
+    if profile.remaining_duplicates > 1:
+        raise RuntimeError(f"core events still hold duplicates: {profile.asDict()}")
+    pairs = [
+        ("core_events", stg["stg_events"], events),
+        ("core_event_params", stg["stg_event_params"], params),
+        ("core_user_properties", stg["stg_user_properties"], props),
+    ]
+    out = None
+    for name, before, after in pairs:
+        row = before.agg(F.count(F.lit(1)).alias("staging_rows")).crossJoin(
+            after.agg(F.count(F.lit(1)).alias("core_rows"))
+        ).select(
+            F.lit(name).alias("table_name"), "staging_rows", "core_rows",
+            (F.col("staging_rows") - F.col("core_rows")).alias("removed_rows"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out, checks
+
+
+class _CoreBacked(Warehouse):
+    """A warehouse whose core tables come from published files instead of RAW."""
+
+    def __init__(self, pub: Published):
+        self._pub = pub
+        self.loaded_at = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._pub.spark
+
+    @cached_property
+    def core_events(self) -> DataFrame:
+        return self._pub.read("core_events")
+
+    @cached_property
+    def core_event_params(self) -> DataFrame:
+        return self._pub.read("core_event_params")
+
+    @cached_property
+    def core_user_properties(self) -> DataFrame:
+        return self._pub.read("core_user_properties")
+
+
+def core_to_marts(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Build and publish the four dimensions, the fact and the two marts, then check them."""
+    from playmetrics.operators import quality
+
+    pub = Published(spark, root)
+    w = _CoreBacked(pub)
+    written: dict[str, DataFrame] = {}
+    for name in ("dim_event", "dim_date", "dim_user", "dim_game_content"):
+        written[name] = pub.write(name, w.table(name))
+    fact = facts.fact_events(
+        w.core_events, w.core_event_params, written["dim_event"], written["dim_user"],
+        written["dim_game_content"],
+    )
+    written["fact_events"] = pub.write("fact_events", fact)
+    written["daily_kpis"] = pub.write(
+        "daily_kpis", kpis.daily_kpis(w.enriched_events, written["dim_date"])
+    )
+    written["gameplay_performance"] = pub.write(
+        "gameplay_performance",
+        gameplay.gameplay_performance(
+            w.core_events, w.core_event_params, written["dim_game_content"]
+        ),
+    )
+    f, d = written["fact_events"], written["daily_kpis"]
+    checks = {
+        "dim_event_grain": quality.dim_event_grain(written["dim_event"]),
+        "dim_date_grain": quality.dim_date_grain(written["dim_date"]),
+        "calendar_gaps": quality.calendar_gaps(written["dim_date"]),
+        "dim_user_grain": quality.dim_user_grain(written["dim_user"]),
+        "dim_content_grain": quality.dim_content_grain(written["dim_game_content"]),
+        "fact_grain": quality.fact_grain(w.core_events, f),
+        "fact_missing_keys": quality.fact_missing_keys(f),
+        "daily_kpis_reconciliation": quality.daily_kpis_reconciliation(f, d),
+        "gameplay_reconciliation": quality.gameplay_reconciliation(
+            f, written["gameplay_performance"]
+        ),
+        "end_to_end_reconciliation": quality.end_to_end_reconciliation(w.core_events, f, d),
+    }
+    e2e = checks["end_to_end_reconciliation"].first()
+    if len({e2e.core_event_rows, e2e.fact_event_rows, e2e.daily_kpi_event_rows}) != 1:
+        raise RuntimeError(f"end-to-end reconciliation failed: {e2e.asDict()}")
+    inventory = quality.table_inventory(
+        {name: written[name] for name in MART_TABLES}, prefix="mart."
+    )
+    return inventory, checks
+
+
+def rebuild_warehouse(
+    raw: DataFrame, root: str, loaded_at: dt.datetime | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rebuild all thirteen tables from RAW in dependency order, with all their checks."""
+    from pyspark.sql import functions as F
+
+    spark = raw.sparkSession
+    staged, c1 = raw_to_staging(raw, root, loaded_at)
+    cored, c2 = staging_to_core(spark, root)
+    marts, c3 = core_to_marts(spark, root)
+    pub = Published(spark, root)
+    rows = _count_rows({n: pub.read(n) for n in STAGING_TABLES + CORE_TABLES + MART_TABLES})
+    layer = F.when(F.col("table_name").isin(STAGING_TABLES), "staging").when(
+        F.col("table_name").isin(CORE_TABLES), "core"
+    ).otherwise("mart")
+    return rows.select(layer.alias("layer"), "table_name", "row_count"), {**c1, **c2, **c3}
