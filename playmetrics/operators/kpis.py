@@ -149,6 +149,40 @@ def daily_measures(enriched: DataFrame) -> DataFrame:
     return day
 
 
+def activity_counts(events: DataFrame) -> DataFrame:
+    """Per event_date: events, active players, sessions, session players and new players."""
+    name = F.col("event_name")
+    per_player = events.groupBy("event_date", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if((name == "session_start") & F.col("event_id").isNotNull()).alias("sessions"),
+        _has(name == "session_start").alias("f_session"),
+        _has(name == "first_open").alias("f_new"),
+    )
+    player = F.col("user_pseudo_id").isNotNull()
+    return per_player.groupBy("event_date").agg(
+        F.sum("events").cast("bigint").alias("total_events"),
+        F.count_if(player).alias("daily_active_users"),
+        F.sum("sessions").cast("bigint").alias("sessions"),
+        F.count_if(player & (F.col("f_session") == 1)).alias("session_users"),
+        F.count_if(player & (F.col("f_new") == 1)).alias("new_users"),
+    )
+
+
+def activity_columns(joined: DataFrame) -> DataFrame:
+    """calendar_date plus the activity family from per-day counts (0 / NULL on empty days)."""
+    cols = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in MEASURES["activity"][:5]}
+    return joined.select(
+        "calendar_date",
+        *[cols[c].alias(c) for c in MEASURES["activity"][:5]],
+        C.safe_ratio(cols["total_events"], cols["daily_active_users"]).alias(
+            "average_events_per_user"
+        ),
+        C.safe_ratio(cols["sessions"], cols["daily_active_users"]).alias(
+            "average_sessions_per_user"
+        ),
+    )
+
+
 def _finish(row: DataFrame) -> list[Column]:
     """Ratios and fills, computed after the calendar join so empty days get 0 / NULL."""
     def z(c: str) -> Column:
