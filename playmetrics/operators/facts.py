@@ -129,7 +129,9 @@ def _attach_keys(
     )
 
 
-FACT_ORDER = [F.col("event_datetime").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
+def fact_order() -> list[Column]:
+    """Fact key order: event time ascending with NULL last, then event id."""
+    return [F.col("event_datetime").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
 
 FACT_KEY_COLUMNS = [
     "fact_event_key", "event_id", "date_key", "event_key", "user_key", "game_content_key",
@@ -155,7 +157,7 @@ def fact_dimension_keys(
     numbered = surrogate_key(
         keyed.select("event_id", "date_key", "event_key", "user_key", "game_content_key",
                      "event_datetime"),
-        FACT_ORDER,
+        fact_order(),
         "fact_event_key",
     )
     return numbered.select(*FACT_KEY_COLUMNS)
@@ -205,4 +207,4 @@ def fact_events(
             F.col("event_name"), F.col("event_value"), F.col("engagement_time_msec")
         ),
     ).select(*[c for c in FACT_COLUMNS if c != "fact_event_key"])
-    return surrogate_key(shaped, FACT_ORDER, "fact_event_key").select(*FACT_COLUMNS)
+    return surrogate_key(shaped, fact_order(), "fact_event_key").select(*FACT_COLUMNS)
