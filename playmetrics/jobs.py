@@ -330,7 +330,10 @@ def fact_missing_keys(spark, data_dir):
 
 
 def content_match_rate(spark, data_dir):
-    return quality.content_match_rate(warehouse(spark, data_dir).fact_events)
+    w = warehouse(spark, data_dir)
+    return quality.content_match_rate(
+        facts.content_keys(w.core_events, w.core_event_params, w.dim_game_content)
+    )
 
 
 def daily_kpis_grain(spark, data_dir):

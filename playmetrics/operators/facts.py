@@ -208,3 +208,24 @@ def fact_events(
         ),
     ).select(*[c for c in FACT_COLUMNS if c != "fact_event_key"])
     return surrogate_key(shaped, fact_order(), "fact_event_key").select(*FACT_COLUMNS)
+
+
+def content_keys(events: DataFrame, params: DataFrame, dim_content: DataFrame) -> DataFrame:
+    """event_id, event_name and game_content_key of every trusted event, as the fact has them.
+
+    The same left join the fact uses, without the fact's numbering and wide
+    columns, for checks that only ask which events found their content.
+    """
+    base = events.select("event_id", "event_name").join(
+        pivot_params(params).select("event_id", "level_number", "board_code"), "event_id", "left"
+    )
+    content = sized_broadcast(
+        dim_content.select(
+            F.col("game_mode").alias("_content_mode"),
+            F.col("content_id").alias("_content_id"),
+            "game_content_key",
+        )
+    )
+    return with_content_ref(base).join(content, ["_content_mode", "_content_id"], "left").select(
+        "event_id", "event_name", "game_content_key"
+    )
