@@ -5,15 +5,17 @@ one task.  Instead the rows are range-partitioned and sorted by the key order
 (``orderBy``: sampling splits even a heavily repeated sort value across
 tasks), each row gets ``monotonically_increasing_id`` (partition index in the
 high bits, position in the low bits), and the result is checkpointed so the
-range boundaries cannot change between the two passes below.  Row counts per
-partition (one row per partition) become offsets that are broadcast back;
-the key is offset + position.  Only the per-partition count table, whose
-size is the partition count, ever meets in one place.
+range boundaries cannot change between the two passes below.  The row count
+of each partition (one small row per partition, so bounded by the partition
+count, not the data) is collected, turned into running offsets, and added to
+each row's position as a constant array: no join and no further shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.session import materialize
@@ -27,16 +29,14 @@ def surrogate_key(df: DataFrame, order_by: list[Column], name: str) -> DataFrame
     ordered = materialize(
         df.orderBy(*order_by).withColumn("_mono", F.monotonically_increasing_id())
     )
-    with_part = ordered.withColumn("_part", F.shiftright("_mono", _POSITION_BITS))
-    counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    keyed = with_part.join(F.broadcast(offsets), "_part").withColumn(
-        name,
-        (F.col("_offset") + F.col("_mono").bitwiseAND(F.lit(_POSITION_MASK)) + 1).cast("bigint"),
+    part = F.shiftright("_mono", _POSITION_BITS)
+    counts = dict(
+        ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    return keyed.select(name, *df.columns)
+    if not counts:
+        return ordered.select(F.lit(None).cast("bigint").alias(name), *df.columns)
+    sizes = [counts.get(p, 0) for p in range(max(counts) + 1)]
+    offsets = [0] + list(accumulate(sizes))[:-1]
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), part.cast("int") + 1)
+    key = (offset + F.col("_mono").bitwiseAND(F.lit(_POSITION_MASK)) + 1).cast("bigint")
+    return ordered.select(key.alias(name), *df.columns)
