@@ -37,6 +37,12 @@ def _one_row(*dfs: DataFrame) -> DataFrame:
 # --- RAW -------------------------------------------------------------------
 
 
+def raw_partition_count(spark, table: str) -> DataFrame:
+    """Number of date partitions registered for a RAW catalog table."""
+    parts = spark.sql(f"SHOW PARTITIONS {table}")
+    return parts.agg(_rows().alias("partition_count"))
+
+
 def raw_partition_profile(raw: DataFrame, date: dt.date | str | None = None) -> DataFrame:
     """Per RAW date partition: rows, distinct players, least and greatest timestamp."""
     df = raw
