@@ -36,8 +36,11 @@ def core_events(stg: DataFrame) -> DataFrame:
 
 
 def _trusted_children(stg_children: DataFrame, events: DataFrame, name_col: str, value_col: str):
+    # NULL ids never match; dropping them before the join keeps the rows of
+    # every timestamp-less event from meeting in one shuffle partition.
     parents = events.select("event_id").where(F.col("event_id").isNotNull())
-    kept = stg_children.join(parents, "event_id", "left_semi")
+    children = stg_children.where(F.col("event_id").isNotNull())
+    kept = children.join(parents, "event_id", "left_semi")
     return keep_first(kept, ["event_id", name_col], ["loaded_at", value_col]).select(
         *stg_children.columns
     )

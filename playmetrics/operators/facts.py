@@ -113,7 +113,6 @@ def _attach_keys(
     df: DataFrame, dim_event: DataFrame, dim_user: DataFrame, dim_content: DataFrame
 ) -> DataFrame:
     ev = sized_broadcast(dim_event)
-    users = sized_broadcast(dim_user.select("user_pseudo_id", "user_key"))
     content = sized_broadcast(
         dim_content.select(
             F.col("game_mode").alias("_content_mode"),
@@ -121,12 +120,33 @@ def _attach_keys(
             "game_content_key",
         )
     )
-    return (
+    enriched = (
         with_content_ref(df)
         .join(ev, "event_name", "left")
-        .join(users, "user_pseudo_id", "left")
         .join(content, ["_content_mode", "_content_id"], "left")
     )
+    return attach_user_key(enriched, dim_user)
+
+
+def attach_user_key(df: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """Left-join the player key, keeping rows without a player spread over the shuffle.
+
+    The join runs on (player or event id, player-is-NULL): a row without a
+    player carries its own event id and a flag no dimension row has, so it
+    never matches, yet those rows hash apart instead of all meeting in the
+    partition of the NULL key.  A dimension within the broadcast limit is
+    broadcast instead.
+    """
+    users = dim_user.select(
+        F.col("user_pseudo_id").alias("_user_ref"), F.lit(False).alias("_no_user"), "user_key"
+    )
+    users = sized_broadcast(users)
+    no_user = F.col("user_pseudo_id").isNull()
+    ref = F.when(no_user, F.concat(F.lit("event:"), F.coalesce("event_id", F.lit("")))).otherwise(
+        F.col("user_pseudo_id")
+    )
+    keyed = df.withColumn("_user_ref", ref).withColumn("_no_user", no_user)
+    return keyed.join(users, ["_user_ref", "_no_user"], "left").drop("_user_ref", "_no_user")
 
 
 def fact_order() -> list[Column]:

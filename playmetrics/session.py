@@ -29,6 +29,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per scan split.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle and scan sizing for a RAW input of ``input_bytes`` on ``total_cores`` cores.
+
+    The initial shuffle partition count gives every partition about 256 MB
+    of the (compressed, so larger in memory) input, at least two waves of
+    tasks; adaptive execution then coalesces small partitions and splits
+    skewed ones.  Scan splits stay at 256 MB so a task's nested rows fit in
+    executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
