@@ -29,26 +29,30 @@ RECOMMENDED_CONF = {
 }
 
 
-# Target bytes per shuffle partition and per scan split.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Target input bytes per scan split, and per shuffle partition before
+# adaptive coalescing; the cap keeps map x reduce shuffle blocks manageable.
+TARGET_SPLIT_BYTES = 256 * 1024 * 1024
+TARGET_SHUFFLE_BYTES = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Shuffle and scan sizing for a RAW input of ``input_bytes`` on ``total_cores`` cores.
 
-    The initial shuffle partition count gives every partition about 256 MB
-    of the (compressed, so larger in memory) input, at least two waves of
-    tasks; adaptive execution then coalesces small partitions and splits
-    skewed ones.  Scan splits stay at 256 MB so a task's nested rows fit in
-    executor memory.
+    Scan splits of 256 MB keep a task's nested rows within executor memory.
+    The initial shuffle partition count is about one per GB of input (at
+    least two waves of tasks, at most 50 000 so the map x reduce block count
+    stays manageable); adaptive execution then coalesces small partitions
+    toward 256 MB and splits skewed ones.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    by_size = -(-input_bytes // TARGET_SHUFFLE_BYTES)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, by_size))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_SPLIT_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_SPLIT_BYTES),
     }
 
 
