@@ -471,3 +471,8 @@ def rebuild_warehouse(spark, data_dir):
     from playmetrics.plans import warehouse as W
 
     return W.rebuild_warehouse(read_raw(spark, raw_path(data_dir)), _publish_root(spark))[0]
+
+
+def rolling_active_users(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return reports.rolling_active_users(w.core_events, w.dim_date)

@@ -71,3 +71,52 @@ def device_breakdown(events: DataFrame) -> DataFrame:
 def geo_breakdown(events: DataFrame) -> DataFrame:
     """Events and players per continent and country, as recorded on each event."""
     return _events_and_players(events, ["continent", "country"])
+
+
+def rolling_active_users(events: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per calendar day: distinct players active that day, in the last 7 and last 28 days.
+
+    Each distinct (player, active day) pair is spread to the 28 days whose
+    trailing window contains it (``sequence`` + ``explode``), so every
+    window count is an exact distinct count of pairs with no per-day
+    collection of players; stickiness is daily over 28-day actives.
+    """
+    pairs = (
+        events.where(F.col("user_pseudo_id").isNotNull())
+        .select("user_pseudo_id", "event_date")
+        .distinct()
+    )
+    spread = pairs.select(
+        "user_pseudo_id",
+        "event_date",
+        F.explode(F.sequence(F.lit(0), F.lit(27))).alias("lag"),
+    ).select(
+        "user_pseudo_id",
+        F.date_add("event_date", F.col("lag")).alias("calendar_date"),
+        (F.col("lag") < 7).alias("in_week"),
+        (F.col("lag") == 0).alias("same_day"),
+    )
+    per_player = spread.groupBy("calendar_date", "user_pseudo_id").agg(
+        F.max(F.col("same_day").cast("int")).alias("d"),
+        F.max(F.col("in_week").cast("int")).alias("w"),
+    )
+    per_day = per_player.groupBy("calendar_date").agg(
+        F.count_if(F.col("d") == 1).alias("daily_active_users"),
+        F.count_if(F.col("w") == 1).alias("weekly_active_users"),
+        F.count(F.lit(1)).alias("monthly_active_users"),
+    )
+    cal = dim_date.select("calendar_date")
+    joined = cal.join(per_day, "calendar_date", "left")
+
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    return joined.select(
+        "calendar_date",
+        z("daily_active_users").alias("daily_active_users"),
+        z("weekly_active_users").alias("weekly_active_users"),
+        z("monthly_active_users").alias("monthly_active_users"),
+        C.safe_ratio(z("daily_active_users"), z("monthly_active_users"), 100.0).alias(
+            "stickiness_pct"
+        ),
+    )
