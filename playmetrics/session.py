@@ -53,6 +53,11 @@ def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_SPLIT_BYTES),
         "spark.sql.files.maxPartitionBytes": str(TARGET_SPLIT_BYTES),
+        # The streaming upsert keeps one survivor per event id in state; a
+        # RocksDB store keeps that on local disk instead of executor memory.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
 
 
