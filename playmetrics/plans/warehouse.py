@@ -1,10 +1,12 @@
 """The warehouse build: RAW -> staging -> core -> dimensions, fact and marts.
 
-``Warehouse`` wires the layer functions together lazily.  Tables that feed
-several later steps (the core tables, the dimensions, the fact) are computed
-once and checkpointed to the shared checkpoint folder, which also cuts their
-lineage so a lost executor recomputes from the checkpoint, not from RAW.
-Everything else stays a lazy plan that Catalyst optimises end to end.
+``Warehouse`` wires the layer functions together lazily.  The core tables
+and the calendar feed several later steps; they are deterministic, so they
+are persisted (a lost block is recomputed to the same rows) and shared by
+every plan in the session that reads them.  Surrogate-keyed tables (the
+dimensions and the fact) are checkpointed to the shared checkpoint folder,
+because their numbering must not change between passes.  Everything else
+stays a lazy plan that Catalyst optimises end to end.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import core, dimensions, facts, gameplay, kpis, staging
-from playmetrics.session import materialize
+from playmetrics.session import share
 from playmetrics.sources.raw import read_raw
 
 
@@ -52,11 +54,11 @@ class Warehouse:
     # core ------------------------------------------------------------------
     @cached_property
     def core_events(self) -> DataFrame:
-        return materialize(core.core_events(self.stg_events))
+        return share(core.core_events(self.stg_events))
 
     @cached_property
     def core_event_params(self) -> DataFrame:
-        return materialize(core.core_event_params(self.stg_event_params, self.core_events))
+        return share(core.core_event_params(self.stg_event_params, self.core_events))
 
     @cached_property
     def core_user_properties(self) -> DataFrame:
@@ -69,7 +71,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return materialize(dimensions.dim_date(self.core_events))
+        return share(dimensions.dim_date(self.core_events))
 
     @cached_property
     def dim_user(self) -> DataFrame:
@@ -112,6 +114,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def release(self) -> None:
+        """Drop the persisted core tables and calendar once the build is done."""
+        for name in ("core_events", "core_event_params", "dim_date"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
 
 STAGING_TABLES = ["stg_events", "stg_event_params", "stg_user_properties"]
 CORE_TABLES = ["core_events", "core_event_params", "core_user_properties"]

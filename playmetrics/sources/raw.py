@@ -32,6 +32,20 @@ def read_raw(
     if dates is not None:
         wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
         df = df.where(F.col("event_date").isin(wanted))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that yields fewer tasks than the session has cores one round-robin shuffle.
+
+    A RAW folder of many files already splits into many tasks and is left
+    alone.  A single file with one row group would otherwise run the
+    flattening, the parameter explode and the map-side deduplication of the
+    whole input in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
