@@ -30,3 +30,21 @@ def test_scan_prunes_columns(spark, small_dir):
     assert df.count() > 0
     raw = jobs.read_raw(spark, jobs.raw_path(small_dir)).select("geo.country")
     assert "device" not in _plan(raw)
+
+
+def test_surrogate_numbering_is_range_partitioned(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 1000, numPartitions=7).select((F.col("id") % 97).alias("v"), "id")
+    plan = _plan(df.orderBy("v", "id"))
+    assert "rangepartitioning" in plan.lower()
+    assert "SinglePartition" not in plan
+
+
+def test_player_dimension_aggregates_once_per_player(spark, small_dir):
+    from playmetrics.operators import dimensions
+
+    w = jobs.warehouse(spark, small_dir)
+    plan = _plan(dimensions._players(w.core_events, {"lifetime", "first", "latest"}))
+    assert "SinglePartition" not in plan
+    assert "Join" not in plan
