@@ -63,7 +63,14 @@ def content_events(events: DataFrame, params: DataFrame, dim_content: DataFrame)
 
 
 def content_measures(rows: DataFrame) -> DataFrame:
-    """Measures per game_content_key that has rows."""
+    """Measures per game_content_key that has rows, with no distinct-count ``Expand``.
+
+    Stage 1 folds rows to (content, player, date) with partial aggregation.
+    Two folds read that one exchange (Spark reuses it): per (content, player)
+    for counts and who did what, and per (content, date) for the date
+    measures.  Player and date counts are then plain counts of folded rows,
+    so no row is copied once per distinct aggregate.
+    """
     name = F.col("event_name")
     action = C.level_action(name)
     stage1 = rows.groupBy("game_content_key", "user_pseudo_id", "event_date").agg(
@@ -75,20 +82,24 @@ def content_measures(rows: DataFrame) -> DataFrame:
         F.count_if(name == "use_extra_steps").alias("extra_step_events"),
         F.sum(F.when(name == "use_extra_steps", F.col("event_value"))).alias("extra_steps_sum"),
     )
-    user = F.col("user_pseudo_id")
+    counted = ["events", *_ACTIONS, "scores_posted", "extra_step_events"]
+    per_player = stage1.groupBy("game_content_key", "user_pseudo_id").agg(
+        *[F.sum(c).alias(c) for c in counted],
+        F.sum("score_sum").alias("score_sum"),
+        F.max("highest_score").alias("highest_score"),
+        F.sum("extra_steps_sum").alias("extra_steps_sum"),
+    )
+    player = F.col("user_pseudo_id").isNotNull()
 
     def players_with(c: str) -> Column:
-        return F.count_distinct(F.when(F.col(c) > 0, user))
+        return F.count_if(player & (F.col(c) > 0))
 
     def total(c: str) -> Column:
         return F.sum(c).cast("bigint")
 
-    return stage1.groupBy("game_content_key").agg(
-        F.min("event_date").alias("first_event_date"),
-        F.max("event_date").alias("last_event_date"),
+    by_player = per_player.groupBy("game_content_key").agg(
         total("events").alias("total_gameplay_events"),
-        F.count_distinct(user).alias("unique_players"),
-        F.count_distinct("event_date").alias("active_dates"),
+        F.count_if(player).alias("unique_players"),
         *[total(c).alias(c) for c in _ACTIONS],
         *[players_with(src).alias(c) for c, src in _PLAYER_ACTIONS.items()],
         total("scores_posted").alias("scores_posted"),
@@ -98,6 +109,17 @@ def content_measures(rows: DataFrame) -> DataFrame:
         F.sum("extra_steps_sum").alias("extra_steps_sum"),
         players_with("extra_step_events").alias("extra_step_users"),
     )
+    by_date = (
+        stage1.groupBy("game_content_key", "event_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("game_content_key")
+        .agg(
+            F.min("event_date").alias("first_event_date"),
+            F.max("event_date").alias("last_event_date"),
+            F.count("event_date").alias("active_dates"),
+        )
+    )
+    return by_player.join(by_date, "game_content_key")
 
 
 def _finish() -> list[Column]:
