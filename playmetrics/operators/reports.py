@@ -22,13 +22,21 @@ def _events_and_players(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def headline_totals(events: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Calendar days, active days, players, events and sessions over all trusted events."""
-    totals = events.agg(
+    """Calendar days, active days, players, events and sessions over all trusted events.
+
+    Rows are folded to (date, player) with partial aggregation first, so the
+    two distinct counts run over the folded pairs, not over every event.
+    """
+    folded = events.groupBy("event_date", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("event_name") == "session_start") & F.col("event_id").isNotNull())
+        .alias("s"),
+    )
+    totals = folded.agg(
         F.count_distinct("event_date").alias("active_days"),
         F.count_distinct("user_pseudo_id").alias("players"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if((F.col("event_name") == "session_start") & F.col("event_id").isNotNull())
-        .alias("sessions"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("sessions"),
     )
     days = dim_date.agg(F.count(F.lit(1)).alias("calendar_days"))
     return days.crossJoin(totals).select(
