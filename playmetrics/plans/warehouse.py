@@ -364,6 +364,7 @@ def core_to_marts(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str,
     inventory = quality.table_inventory(
         {name: written[name] for name in MART_TABLES}, prefix="mart."
     )
+    w.release()
     return inventory, checks
 
 
