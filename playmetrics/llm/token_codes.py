@@ -15,7 +15,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ IDS_PER_FILE = 8_000_000
 #: Ids read at a time to check documents, unless one alone has more.
 IDS_PER_READ = 1_000_000
 #: Words whose ids a worker remembers, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 800_000, 40
 
 
 def encode_ids(ids: np.ndarray) -> Iterator[bytes]:
@@ -113,43 +115,60 @@ class TokenFile:
         return int(self.read(i, i + 1)[0])
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of frequent words.
+class WordIds(dict):
+    """Ids of words (UTF-8, A-Z lower-cased) as little-endian 32-bit numbers, worked out when asked for.
 
-    Right for tokenizers that drop white space and never join across it.
+    Right for tokenizers that lower-case, drop white space, never join across
+    it, keep letters apart from punctuation, and have a byte-level vocabulary.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__({b"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode()
+            lower = text.lower()
+            # Letters alone are one piece, which goes to the model byte by byte.  The final
+            # sigma is the one letter that the tokenizer and Python lower-case differently.
+            if lower.isalpha() and "Σ" not in text and is_normalized("NFC", text):
+                piece = lower.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+            else:
+                ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit numbers."""
-        for space in "\n\t\r":
-            if space in text:
-                text = text.replace(space, " ")
-        words = text.split(" ")
-        ids = list(map(self.known.get, words))
-        if None not in ids:
-            return b"".join(ids)
-        new = list({w for w, x in zip(words, ids, strict=True) if x is None})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update((w, x) for w, x in found.items() if len(w) <= REMEMBERED_LENGTH)
-        return b"".join([found[w] if x is None else x for w, x in zip(words, ids, strict=True)])
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
+        """Ids of a text."""
+        data = text.encode()
+        if b"<|" in data:  # perhaps a special token, which is known by its exact spelling
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, data.translate(_PLAIN).split(b" ")))
+
+
+#: Byte-level vocabularies write a printable byte as itself and the others, in order, from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+#: Lower-cases A-Z and makes the common kinds of white space one.
+_PLAIN = bytes(range(256)).translate(bytes.maketrans(b"\n\t\r", b"   ")).lower()
+
+_encoders: dict[str, WordIds] = {}
+
+
+def encoder(path: str) -> WordIds:
     """This worker's encoder; it outlives tasks, so its words stay known."""
     if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = WordIds(path)
     return _encoders[path]
 
 
