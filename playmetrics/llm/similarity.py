@@ -172,7 +172,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     postings = distinct.select("id", "n", F.explode("short").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("members"))
-    lists = materialize(postings.join(shared.where("members > 1"), "shingle").select("shingle", "id", "n", "head"))
+    shared = sized_broadcast(materialize(shared.where("members > 1").drop("members")))
+    lists = materialize(postings.join(shared, "shingle").select("shingle", "id", "n", "head"))
 
     def allowed(pairs: DataFrame) -> DataFrame:
         one, other = maps.toDF("a", "map_a"), maps.toDF("b", "map_b")

@@ -48,16 +48,17 @@ def with_words(docs: DataFrame, *columns: str) -> DataFrame:
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
     """Words, and beginnings followed by ``*``, typical of toxic rows of ``labelled`` (text, toxic)."""
-    totals = labelled.agg(F.sum("toxic"), F.count(F.lit(1))).first()
-    n_toxic, n_clean = totals[0] or 0, totals[1] - (totals[0] or 0)
-    entries = with_words(labelled, "toxic").select("toxic", F.explode(F.array_distinct(F.flatten(F.expr(f"""
+    size = F.char_length("text")
+    n_toxic, n_clean = labelled.agg(F.sum(size * F.col("toxic")), F.sum(size * (1 - F.col("toxic")))).first()
+    entries = with_words(labelled, "toxic").select("toxic", F.explode(F.flatten(F.expr(f"""
         transform(words, (w, i) -> array(
           named_struct('entry', w, 'before', get(words, i - 1)),
-          named_struct('entry', if(length(w) > {STEM_LETTERS}, concat(left(w, {STEM_LETTERS}), '*'), w),
-                       'before', get(words, i - 1))))""")))).alias("e"))
+          named_struct('entry', if(length(w) > {STEM_LETTERS}, concat(left(w, {STEM_LETTERS}), '*'), null),
+                       'before', get(words, i - 1))))"""))).alias("e")).where("e.entry is not null")
     seen = entries.groupBy("e.entry", "e.before").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("clean") + 0.5) / (n_clean + 1))
+    # Frequencies are by length of text.
     found = seen.groupBy("entry").agg(
         F.count_if(F.col("toxic") > 0).alias("contexts"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
     ).where((F.col("contexts") >= MIN_CONTEXTS) & (ratio >= MIN_RATIO))
