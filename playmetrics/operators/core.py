@@ -40,10 +40,10 @@ def _trusted_children(stg_children: DataFrame, events: DataFrame, name_col: str,
     # every timestamp-less event from meeting in one shuffle partition.
     parents = events.select("event_id").where(F.col("event_id").isNotNull())
     children = stg_children.where(F.col("event_id").isNotNull())
-    kept = children.join(parents, "event_id", "left_semi")
-    return keep_first(kept, ["event_id", name_col], ["loaded_at", value_col]).select(
-        *stg_children.columns
-    )
+    # Deduplicating first cuts the copies of a replayed event down before the
+    # shuffle; whether a row is trusted depends on its event alone.
+    first = keep_first(children, ["event_id", name_col], ["loaded_at", value_col])
+    return first.join(parents, "event_id", "left_semi").select(*stg_children.columns)
 
 
 def core_event_params(stg_params: DataFrame, events: DataFrame) -> DataFrame:

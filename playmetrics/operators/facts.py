@@ -19,6 +19,8 @@ from playmetrics.operators.keys import surrogate_key
 from playmetrics.rules import PivotField
 from playmetrics.session import sized_broadcast
 
+_NUMERAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 PIVOT_COLUMNS = ["event_id"] + [f.column for f in rules.PIVOT_SPEC]
 
 
@@ -29,7 +31,9 @@ def _convert(value: Column, field: PivotField) -> Column:
     if kind in ("int", "bigint"):
         return C.integer_text_to(value, kind)
     if kind == "double":
-        return value.try_cast("double")
+        # Only plain numerals: a cast alone also takes "nan" and "3d".
+        number = F.when(value.rlike(_NUMERAL), value.try_cast("double"))
+        return F.when(F.abs(number) < float("inf"), number)
     if kind == "decimal":
         return value.try_cast("decimal(18,4)")
     if kind == "trim_upper":

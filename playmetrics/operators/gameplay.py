@@ -77,7 +77,7 @@ def content_measures(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         *[F.count_if(action == a).alias(c) for c, a in _ACTIONS.items()],
         F.count("score").alias("scores_posted"),
-        F.sum("score").alias("score_sum"),
+        F.sum(F.col("score").cast("decimal(19,0)")).alias("score_sum"),
         F.max("score").alias("highest_score"),
         F.count_if(name == "use_extra_steps").alias("extra_step_events"),
         F.sum(F.when(name == "use_extra_steps", F.col("event_value"))).alias("extra_steps_sum"),

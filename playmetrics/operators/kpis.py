@@ -88,8 +88,10 @@ def _per_player_day(enriched: DataFrame) -> DataFrame:
         F.count_if((name == "session_start") & F.col("event_id").isNotNull()).alias("sessions"),
         _has(name == "session_start").alias("f_session"),
         _has(name == "first_open").alias("f_new"),
+        # Sums of 64-bit values are kept as decimals, which they can't overflow.
         F.sum(
             F.when(name == "user_engagement", F.coalesce(F.col("engagement_time_msec"), F.lit(0)))
+            .cast("decimal(19,0)")
         ).alias("engagement_msec"),
         _has(name == "user_engagement").alias("f_engaged"),
         *[_n(event).alias(col) for col, event in _PROGRESSIVE.items()],
@@ -97,7 +99,7 @@ def _per_player_day(enriched: DataFrame) -> DataFrame:
         *[_n(event).alias(col) for col, event in _QUICKPLAY.items()],
         _has(C.is_quickplay(name)).alias("f_quickplay"),
         F.count(post_score).alias("scores_posted"),
-        F.sum(post_score).alias("score_sum"),
+        F.sum(post_score.cast("decimal(19,0)")).alias("score_sum"),
         F.max(post_score).alias("highest_score"),
         _n("use_extra_steps").alias("extra_step_events"),
         F.sum(F.when(name == "use_extra_steps", F.col("event_value"))).alias("extra_steps_sum"),

@@ -386,7 +386,7 @@ def half_up_pct(part: Column, whole: Column, digits: int = 2) -> Column:
     scale = 10**digits
     num = part.cast("decimal(38,0)") * F.lit(200 * scale) + whole.cast("decimal(38,0)")
     den = whole.cast("decimal(38,0)") * F.lit(2)
-    return F.when(whole != 0, F.floor(num / den).cast("double") / F.lit(float(scale)))
+    return F.when(whole != 0, F.call_function("div", num, den).cast("double") / F.lit(float(scale)))
 
 
 def content_match_rate(fact: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The warehouse build: RAW -> staging -> core -> dimensions, fact and marts.
 
-``Warehouse`` wires the layer functions together lazily.  The core tables
-and the calendar feed several later steps; they are deterministic, so they
-are persisted (a lost block is recomputed to the same rows) and shared by
-every plan in the session that reads them.  Surrogate-keyed tables (the
+``Warehouse`` wires the layer functions together lazily and caches nothing, so
+every query sees the RAW files as they are.  Builds that read a core table
+several times write it first (``rebuild_warehouse``).  Surrogate-keyed tables (the
 dimensions and the fact) are checkpointed to the shared checkpoint folder,
 because their numbering must not change between passes.  Everything else
 stays a lazy plan that Catalyst optimises end to end.
@@ -12,13 +11,15 @@ stays a lazy plan that Catalyst optimises end to end.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+import json
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmetrics.operators import core, dimensions, facts, gameplay, kpis, staging
-from playmetrics.session import share
-from playmetrics.sources.raw import read_raw
+from playmetrics.sources.raw import read_raw, register_files
 
 
 class Warehouse:
@@ -54,11 +55,11 @@ class Warehouse:
     # core ------------------------------------------------------------------
     @cached_property
     def core_events(self) -> DataFrame:
-        return share(core.core_events(self.stg_events))
+        return core.core_events(self.stg_events)
 
     @cached_property
     def core_event_params(self) -> DataFrame:
-        return share(core.core_event_params(self.stg_event_params, self.core_events))
+        return core.core_event_params(self.stg_event_params, self.core_events)
 
     @cached_property
     def core_user_properties(self) -> DataFrame:
@@ -71,7 +72,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return share(dimensions.dim_date(self.core_events))
+        return dimensions.dim_date(self.core_events)
 
     @cached_property
     def dim_user(self) -> DataFrame:
@@ -114,12 +115,6 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def release(self) -> None:
-        """Drop the persisted core tables and calendar once the build is done."""
-        for name in ("core_events", "core_event_params", "dim_date"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
 
 STAGING_TABLES = ["stg_events", "stg_event_params", "stg_user_properties"]
 CORE_TABLES = ["core_events", "core_event_params", "core_user_properties"]
@@ -166,8 +161,13 @@ class Published:
     def path(self, name: str) -> str:
         return f"{self.root}/{LAYER_OF[name]}/{name}"
 
+    def schema(self, name: str) -> T.StructType:
+        """The table's columns as written; its files can't tell if it has no rows."""
+        text = self.spark.read.text(f"{self.root}/_schemas/{name}", wholetext=True).first()[0]
+        return T.StructType.fromJson(json.loads(text))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table in full, laid out by LAYOUT, register it, and return it re-read.
@@ -187,23 +187,56 @@ class Published:
         if kind == "date":
             writer = writer.partitionBy("event_date")
         writer.parquet(self.path(name))
-        self._register(name, kind == "date")
+        # Partition columns come last when the files are read.
+        last = ["event_date"] if kind == "date" else []
+        schema = df.select(*[c for c in df.columns if c not in last], *last).schema
+        text = self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+        text.write.mode("overwrite").text(f"{self.root}/_schemas/{name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYER_OF[name]}")
+        register_files(self.spark, f"{LAYER_OF[name]}.{name}", self.path(name), schema, last)
         return self.read(name)
 
-    def _register(self, name: str, partitioned: bool) -> None:
-        layer = LAYER_OF[name]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        table = f"{layer}.{name}"
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(table)
 
+def keep_checks(spark: SparkSession, root: str, layer: str, checks: dict[str, DataFrame]) -> None:
+    """Run every check of a layer, store the results under ``<root>/checks/<layer>``, then judge them.
+
+    Each result row is kept as JSON with its check's name.  The job stops on
+    repeated keys, orphans, calendar gaps, missing keys and differences
+    between layers; profiles and coverage are only kept.
+    """
+    rows = [df.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("result"))
+            for name, df in checks.items()]
+    path = f"{root.rstrip('/')}/checks/{layer}"
+    reduce(DataFrame.unionByName, rows).write.mode("overwrite").parquet(path)
+    failed = []
+    for row in spark.read.parquet(path).where(F.col("check_name").isin(*MUST_BE_ZERO, *MUST_BE_EQUAL)).collect():
+        found = json.loads(row.result)
+        wrong = any(found.get(c) for c in MUST_BE_ZERO.get(row.check_name, ()))
+        for columns in MUST_BE_EQUAL.get(row.check_name, ()):
+            wrong |= len({found.get(c) for c in columns}) > 1
+        if wrong:
+            failed.append(f"{row.check_name}: {row.result}")
+    if failed:
+        raise RuntimeError(f"{layer} checks failed: {'; '.join(sorted(failed))}")
+
+
+#: Columns of a check that must be 0, and groups of columns that must agree.
+MUST_BE_ZERO = {
+    "core_params_duplicates": ("duplicated_parameter_keys", "extra_parameter_rows"),
+    "core_params_orphans": ("orphan_parameter_rows",),
+    "core_properties_duplicates": ("duplicated_property_keys", "extra_property_rows"),
+    "core_properties_orphans": ("orphan_property_rows",),
+    "fact_missing_keys": ("missing_date_keys", "missing_event_keys", "missing_user_keys"),
+}
+MUST_BE_EQUAL = {
+    "fact_grain": [("core_event_rows", "fact_event_rows", "distinct_fact_keys")],
+    "daily_kpis_reconciliation": [("fact_total_events", "kpi_total_events")],
+    "gameplay_reconciliation": [("mart_starts", "fact_starts"), ("mart_completions", "fact_completions")],
+    "end_to_end_reconciliation": [("core_event_rows", "fact_event_rows", "daily_kpi_event_rows")],
+}
 
-def _count_rows(tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
-    from pyspark.sql import functions as F
 
+def _count_rows(tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             *([F.lit(layer).alias("layer")] if layer else []),
@@ -238,6 +271,7 @@ def raw_to_staging(
             written["stg_events"], written["stg_event_params"], written["stg_user_properties"]
         ),
     }
+    keep_checks(pub.spark, root, "staging", checks)
     return _count_rows(written), checks
 
 
@@ -247,8 +281,6 @@ def staging_to_core(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str
     Deduplication runs across all dates.  The job stops if a core key is
     repeated or a child row has no parent event.
     """
-    from pyspark.sql import functions as F
-
     from playmetrics.operators import quality
 
     pub = Published(spark, root)
@@ -271,13 +303,11 @@ def staging_to_core(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str
         "core_properties_orphans": quality.core_properties_orphans(props, events),
         "key_property_coverage": quality.key_property_coverage(props),
     }
-    for check in ("core_params_duplicates", "core_params_orphans", "core_properties_duplicates",
-                  "core_properties_orphans"):
-        values = checks[check].first()
-        if any(v for v in values):
-            raise RuntimeError(f"core check {check} failed: {values.asDict()}")
+    keep_checks(spark, root, "core", checks)
+    # Rows without an event id, one at most, count as a duplicate in the profile.
+    without_id = events.where("event_id is null").count()
     profile = checks["core_events_profile"].first()
-    if profile.remaining_duplicates > 1:
+    if profile.remaining_duplicates > without_id:
         raise RuntimeError(f"core events still hold duplicates: {profile.asDict()}")
     pairs = [
         ("core_events", stg["stg_events"], events),
@@ -358,13 +388,10 @@ def core_to_marts(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str,
         ),
         "end_to_end_reconciliation": quality.end_to_end_reconciliation(w.core_events, f, d),
     }
-    e2e = checks["end_to_end_reconciliation"].first()
-    if len({e2e.core_event_rows, e2e.fact_event_rows, e2e.daily_kpi_event_rows}) != 1:
-        raise RuntimeError(f"end-to-end reconciliation failed: {e2e.asDict()}")
+    keep_checks(spark, root, "mart", checks)
     inventory = quality.table_inventory(
         {name: written[name] for name in MART_TABLES}, prefix="mart."
     )
-    w.release()
     return inventory, checks
 
 
@@ -372,8 +399,6 @@ def rebuild_warehouse(
     raw: DataFrame, root: str, loaded_at: dt.datetime | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Rebuild all thirteen tables from RAW in dependency order, with all their checks."""
-    from pyspark.sql import functions as F
-
     spark = raw.sparkSession
     staged, c1 = raw_to_staging(raw, root, loaded_at)
     cored, c2 = staging_to_core(spark, root)

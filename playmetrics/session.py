@@ -10,7 +10,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,17 +105,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def share(df: DataFrame) -> DataFrame:
-    """Persist a deterministic intermediate that several later steps read.
-
-    Used for results that recompute identically (for example deduplication
-    under a total order), so losing cached blocks with an executor only costs
-    a recomputation.  Spark's cache manager also hands the same data to any
-    later plan in the session that computes the same result.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
 

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmetrics.schema import RAW_SCHEMA
 
@@ -52,3 +53,23 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named Parquet table from a folder holding ``<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def register_files(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: list[str]
+) -> None:
+    """Make ``table`` an external catalog table over the files at ``path``, whatever it showed before.
+
+    Only the catalog entry is replaced.  A managed table of that name, which
+    owns its files, is refused.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise RuntimeError(f"{table} exists and is not an external table")
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
