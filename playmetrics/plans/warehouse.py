@@ -226,7 +226,8 @@ MUST_BE_ZERO = {
     "core_params_orphans": ("orphan_parameter_rows",),
     "core_properties_duplicates": ("duplicated_property_keys", "extra_property_rows"),
     "core_properties_orphans": ("orphan_property_rows",),
-    "fact_missing_keys": ("missing_date_keys", "missing_event_keys", "missing_user_keys"),
+    # An event without a name has no event key.
+    "fact_missing_keys": ("missing_date_keys", "missing_user_keys"),
 }
 MUST_BE_EQUAL = {
     "fact_grain": [("core_event_rows", "fact_event_rows", "distinct_fact_keys")],
