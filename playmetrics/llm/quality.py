@@ -81,7 +81,7 @@ def base_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def common_word_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """How often each common word occurs, as a map from its number; only documents that have any."""
     numbered = docs.sparkSession.createDataFrame(list(enumerate(COMMON_WORDS)), "number int, word string")
-    words = docs.select(key, F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    words = docs.select(key, F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
     counted = words.join(F.broadcast(numbered), "word").groupBy(key, "number").agg(
         F.count(F.lit(1)).cast("double").alias("n"))
     return counted.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("common"))
@@ -89,7 +89,9 @@ def common_word_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def _shares(counts: str) -> str:
     """A histogram's shares; all 0 for an empty one."""
-    return f"transform({counts}, n -> n / greatest(1D, aggregate({counts}, 0D, (a, b) -> a + b)))"
+    total = f"greatest(1D, aggregate({counts}, 0D, (a, b) -> a + b))"
+    # The outer transform binds the total, which is then summed up once, not for every entry.
+    return f"transform(array({total}), total -> transform({counts}, n -> n / total))[0]"
 
 
 #: The counts of a common-word map in the order of the words.
