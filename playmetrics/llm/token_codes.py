@@ -133,6 +133,8 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():  # ASCII letters are written as they are
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
         else:
             text = word.decode()
             lower = text.lower()
