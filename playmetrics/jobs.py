@@ -20,6 +20,8 @@ from playmetrics.operators import (
     quality,
     reports,
     retention,
+    revenue,
+    sessions,
 )
 from playmetrics.plans import ingest
 from playmetrics.plans.warehouse import Warehouse
@@ -318,15 +320,15 @@ def unmatched_content(spark, data_dir):
 
 def fact_grain(spark, data_dir):
     w = warehouse(spark, data_dir)
-    return quality.fact_grain(w.core_events, w.fact_events)
+    return quality.fact_grain(w.core_events, w.fact_dimension_keys)
 
 
 def fact_duplicates(spark, data_dir):
-    return quality.fact_duplicates(warehouse(spark, data_dir).fact_events)
+    return quality.fact_duplicates(warehouse(spark, data_dir).fact_rows)
 
 
 def fact_missing_keys(spark, data_dir):
-    return quality.fact_missing_keys(warehouse(spark, data_dir).fact_events)
+    return quality.fact_missing_keys(warehouse(spark, data_dir).fact_rows)
 
 
 def content_match_rate(spark, data_dir):
@@ -342,7 +344,7 @@ def daily_kpis_grain(spark, data_dir):
 
 def daily_kpis_reconciliation(spark, data_dir):
     w = warehouse(spark, data_dir)
-    return quality.daily_kpis_reconciliation(w.fact_events, w.daily_kpis)
+    return quality.daily_kpis_reconciliation(w.fact_rows, w.daily_kpis)
 
 
 def gameplay_grain(spark, data_dir):
@@ -356,19 +358,20 @@ def gameplay_missing_content(spark, data_dir):
 
 def gameplay_reconciliation(spark, data_dir):
     w = warehouse(spark, data_dir)
-    return quality.gameplay_reconciliation(w.fact_events, w.gameplay_performance)
+    return quality.gameplay_reconciliation(w.fact_rows, w.gameplay_performance)
 
 
 def mart_inventory(spark, data_dir):
     w = warehouse(spark, data_dir)
     from playmetrics.plans.warehouse import MART_TABLES
 
-    return quality.table_inventory({n: w.table(n) for n in MART_TABLES}, prefix="mart.")
+    tables = {n: w.fact_rows if n == "fact_events" else w.table(n) for n in MART_TABLES}
+    return quality.table_inventory(tables, prefix="mart.")
 
 
 def end_to_end_reconciliation(spark, data_dir):
     w = warehouse(spark, data_dir)
-    return quality.end_to_end_reconciliation(w.core_events, w.fact_events, w.daily_kpis)
+    return quality.end_to_end_reconciliation(w.core_events, w.fact_rows, w.daily_kpis)
 
 
 # --- reporting ---------------------------------------------------------------------------
@@ -416,6 +419,35 @@ def weekly_retention_cohorts(spark, data_dir):
     return retention.weekly_retention_cohorts(warehouse(spark, data_dir).core_events)
 
 
+# --- players and money -------------------------------------------------------------------
+
+
+def player_sessions(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return sessions.player_sessions(w.core_events, w.core_event_params)
+
+
+def content_funnel(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return sessions.content_funnel(w.core_events, w.core_event_params, w.dim_game_content)
+
+
+def notification_response(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return sessions.notification_response(w.core_events, w.core_event_params)
+
+
+def daily_revenue(spark, data_dir):
+    return revenue.daily_revenue(
+        read_table(spark, data_dir, "store_receipts"), read_table(spark, data_dir, "currency_rates"),
+        daily_activity(spark, data_dir),
+    )
+
+
+def first_purchase_conversion(spark, data_dir):
+    return revenue.first_purchase_conversion(warehouse(spark, data_dir).core_events)
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmetrics import rules
 from playmetrics.functions import columns as C
-from playmetrics.operators.keys import surrogate_key
+from playmetrics.operators.keys import number_few, surrogate_key
 
 DIM_EVENT_COLUMNS = [
     "event_key", "event_name", "event_group", "game_mode", "gameplay_action",
@@ -43,7 +43,7 @@ def event_names(events: DataFrame) -> DataFrame:
 def dim_event(events: DataFrame) -> DataFrame:
     """Event dimension: classified names keyed 1..N in binary name order."""
     classified = classify_events(event_names(events))
-    return surrogate_key(classified, [F.col("event_name").asc()], "event_key").select(
+    return number_few(classified, [F.col("event_name").asc()], "event_key").select(
         *DIM_EVENT_COLUMNS
     )
 
@@ -294,7 +294,7 @@ def quickplay_boards(params: DataFrame) -> DataFrame:
 def dim_game_content(params: DataFrame) -> DataFrame:
     """Levels and boards seen in trusted parameters, keyed by mode, sort order and id."""
     content = progressive_levels(params).unionByName(quickplay_boards(params)).distinct()
-    return surrogate_key(
+    return number_few(
         content,
         [F.col("game_mode").asc(), F.col("content_sort_order").asc(), F.col("content_id").asc()],
         "game_content_key",

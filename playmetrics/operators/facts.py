@@ -201,14 +201,14 @@ FACT_COLUMNS = FACT_KEY_COLUMNS + [
 ]
 
 
-def fact_events(
+def fact_rows(
     events: DataFrame,
     params: DataFrame,
     dim_event: DataFrame,
     dim_user: DataFrame,
     dim_content: DataFrame,
 ) -> DataFrame:
-    """The 52-column event fact, one row per trusted event, keyed in time order.
+    """The event fact without its own key: one row per trusted event, for all that needs no numbering.
 
     Classification comes from the event dimension (NULL for a NULL name),
     content from the pivoted level or board, context from the event itself.
@@ -223,7 +223,7 @@ def fact_events(
         dim_user,
         dim_content,
     )
-    shaped = keyed.select(
+    return keyed.select(
         "*",
         C.date_key("event_date").alias("date_key"),
         F.col("_content_id").alias("content_id"),
@@ -231,16 +231,27 @@ def fact_events(
             F.col("event_name"), F.col("event_value"), F.col("engagement_time_msec")
         ),
     ).select(*[c for c in FACT_COLUMNS if c != "fact_event_key"])
-    return surrogate_key(shaped, fact_order(), "fact_event_key").select(*FACT_COLUMNS)
 
 
-def content_keys(events: DataFrame, params: DataFrame, dim_content: DataFrame) -> DataFrame:
-    """event_id, event_name and game_content_key of every trusted event, as the fact has them.
+def fact_events(
+    events: DataFrame,
+    params: DataFrame,
+    dim_event: DataFrame,
+    dim_user: DataFrame,
+    dim_content: DataFrame,
+) -> DataFrame:
+    """The 52-column event fact, one row per trusted event, keyed in time order."""
+    rows = fact_rows(events, params, dim_event, dim_user, dim_content)
+    return surrogate_key(rows, fact_order(), "fact_event_key").select(*FACT_COLUMNS)
+
+
+def content_keys(events: DataFrame, params: DataFrame, dim_content: DataFrame, *columns: str) -> DataFrame:
+    """event_id, event_name, game_content_key and ``columns`` of every event, as the fact has them.
 
     The same left join the fact uses, without the fact's numbering and wide
     columns, for checks that only ask which events found their content.
     """
-    base = events.select("event_id", "event_name").join(
+    base = events.select("event_id", "event_name", *columns).join(
         pivot_params(params).select("event_id", "level_number", "board_code"), "event_id", "left"
     )
     content = sized_broadcast(
@@ -251,5 +262,5 @@ def content_keys(events: DataFrame, params: DataFrame, dim_content: DataFrame) -
         )
     )
     return with_content_ref(base).join(content, ["_content_mode", "_content_id"], "left").select(
-        "event_id", "event_name", "game_content_key"
+        "event_id", "event_name", "game_content_key", *columns
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions import columns as C
 from playmetrics.operators.facts import with_content_ref, pivot_params
-from playmetrics.session import sized_broadcast
+from playmetrics.session import materialize, sized_broadcast
 
 CONTENT_ID_COLUMNS = ["game_mode", "content_id", "game_content_key"]
 DIM_COLUMNS = [
@@ -66,14 +66,14 @@ def content_measures(rows: DataFrame) -> DataFrame:
     """Measures per game_content_key that has rows, with no distinct-count ``Expand``.
 
     Stage 1 folds rows to (content, player, date) with partial aggregation.
-    Two folds read that one exchange (Spark reuses it): per (content, player)
+    The folded rows are stored, as two folds read them: per (content, player)
     for counts and who did what, and per (content, date) for the date
     measures.  Player and date counts are then plain counts of folded rows,
     so no row is copied once per distinct aggregate.
     """
     name = F.col("event_name")
     action = C.level_action(name)
-    stage1 = rows.groupBy("game_content_key", "user_pseudo_id", "event_date").agg(
+    stage1 = materialize(rows.groupBy("game_content_key", "user_pseudo_id", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         *[F.count_if(action == a).alias(c) for c, a in _ACTIONS.items()],
         F.count("score").alias("scores_posted"),
@@ -81,7 +81,7 @@ def content_measures(rows: DataFrame) -> DataFrame:
         F.max("score").alias("highest_score"),
         F.count_if(name == "use_extra_steps").alias("extra_step_events"),
         F.sum(F.when(name == "use_extra_steps", F.col("event_value"))).alias("extra_steps_sum"),
-    )
+    ))
     counted = ["events", *_ACTIONS, "scores_posted", "extra_step_events"]
     per_player = stage1.groupBy("game_content_key", "user_pseudo_id").agg(
         *[F.sum(c).alias(c) for c in counted],

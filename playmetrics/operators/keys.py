@@ -7,15 +7,13 @@ tasks), each row gets ``monotonically_increasing_id`` (partition index in the
 high bits, position in the low bits), and the result is checkpointed so the
 range boundaries cannot change between the two passes below.  The row count
 of each partition (one small row per partition, so bounded by the partition
-count, not the data) is collected, turned into running offsets, and added to
-each row's position as a constant array: no join and no further shuffle.
+count, not the data) is turned into running offsets, which are broadcast and
+added to each row's position: no further shuffle.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.session import materialize
@@ -30,13 +28,16 @@ def surrogate_key(df: DataFrame, order_by: list[Column], name: str) -> DataFrame
         df.orderBy(*order_by).withColumn("_mono", F.monotonically_increasing_id())
     )
     part = F.shiftright("_mono", _POSITION_BITS)
-    counts = dict(
-        ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n"))
+    offsets = materialize(
+        counts.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
     )
-    if not counts:
-        return ordered.select(F.lit(None).cast("bigint").alias(name), *df.columns)
-    sizes = [counts.get(p, 0) for p in range(max(counts) + 1)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), part.cast("int") + 1)
-    key = (offset + F.col("_mono").bitwiseAND(F.lit(_POSITION_MASK)) + 1).cast("bigint")
-    return ordered.select(key.alias(name), *df.columns)
+    key = F.col("_offset") + F.col("_mono").bitwiseAND(F.lit(_POSITION_MASK)) + 1
+    return ordered.join(F.broadcast(offsets), part == F.col("_part")).select(key.alias(name), *df.columns)
+
+
+def number_few(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
+    """``surrogate_key`` for tables whose size the game bounds (event names, levels): one sorted task."""
+    number = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
+    return materialize(df.select(number.alias(name), *df.columns))

@@ -8,7 +8,7 @@ large share of the rows is folded map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions import columns as C
@@ -84,47 +84,31 @@ def geo_breakdown(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per calendar day: distinct players active that day, in the last 7 and last 28 days.
 
-    Each distinct (player, active day) pair is spread to the 28 days whose
-    trailing window contains it (``sequence`` + ``explode``), so every
-    window count is an exact distinct count of pairs with no per-day
-    collection of players; stickiness is daily over 28-day actives.
+    A player counts as active for a window's length after each active day.
+    Only the days on which such a stretch begins or ends are counted, and
+    their running difference over the calendar is the number of players, so a
+    player's day is never copied.  Stickiness is daily over 28-day actives.
     """
     pairs = (
         events.where(F.col("user_pseudo_id").isNotNull())
         .select("user_pseudo_id", "event_date")
         .distinct()
     )
-    spread = pairs.select(
-        "user_pseudo_id",
-        "event_date",
-        F.explode(F.sequence(F.lit(0), F.lit(27))).alias("lag"),
-    ).select(
-        "user_pseudo_id",
-        F.date_add("event_date", F.col("lag")).alias("calendar_date"),
-        (F.col("lag") < 7).alias("in_week"),
-        (F.col("lag") == 0).alias("same_day"),
-    )
-    per_player = spread.groupBy("calendar_date", "user_pseudo_id").agg(
-        F.max(F.col("same_day").cast("int")).alias("d"),
-        F.max(F.col("in_week").cast("int")).alias("w"),
-    )
-    per_day = per_player.groupBy("calendar_date").agg(
-        F.count_if(F.col("d") == 1).alias("daily_active_users"),
-        F.count_if(F.col("w") == 1).alias("weekly_active_users"),
-        F.count(F.lit(1)).alias("monthly_active_users"),
-    )
-    cal = dim_date.select("calendar_date")
-    joined = cal.join(per_day, "calendar_date", "left")
-
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return joined.select(
-        "calendar_date",
-        z("daily_active_users").alias("daily_active_users"),
-        z("weekly_active_users").alias("weekly_active_users"),
-        z("monthly_active_users").alias("monthly_active_users"),
-        C.safe_ratio(z("daily_active_users"), z("monthly_active_users"), 100.0).alias(
-            "stickiness_pct"
-        ),
-    )
+    by_date = Window.partitionBy("user_pseudo_id").orderBy("event_date")
+    since = F.datediff("event_date", F.lag("event_date").over(by_date))
+    until = F.datediff(F.lead("event_date").over(by_date), "event_date")
+    windows = {"daily_active_users": 1, "weekly_active_users": 7, "monthly_active_users": 28}
+    edges = pairs.select("event_date", since.alias("since"), until.alias("until")).groupBy("event_date").agg(*[
+        F.count_if(F.coalesce(F.col(gap) >= days, F.lit(True))).alias(f"{gap}_{days}")
+        for days in windows.values() for gap in ("since", "until")
+    ])
+    # From here on there is one row per day and edge.
+    changes = edges.select(F.explode(F.array(*[
+        F.struct(F.date_add("event_date", shift).alias("calendar_date"),
+                 *[(sign * F.col(f"{gap}_{days}") if c == name else F.lit(0).cast("bigint")).alias(c) for c in windows])
+        for name, days in windows.items() for gap, shift, sign in (("since", 0, 1), ("until", days, -1))
+    ])).alias("change")).select("change.*").groupBy("calendar_date").agg(*[F.sum(c).alias(c) for c in windows])
+    so_far = Window.orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, 0)
+    return dim_date.select("calendar_date").join(changes, "calendar_date", "left").select(
+        "calendar_date", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in windows]
+    ).withColumn("stickiness_pct", C.safe_ratio("daily_active_users", "monthly_active_users", 100.0))

@@ -95,6 +95,14 @@ class Warehouse:
             self.dim_game_content,
         )
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact without its own key; counting it sorts and stores nothing."""
+        return facts.fact_rows(
+            self.core_events, self.core_event_params, self.dim_event, self.dim_user,
+            self.dim_game_content,
+        )
+
     @cached_property
     def fact_dimension_keys(self) -> DataFrame:
         return facts.fact_dimension_keys(
