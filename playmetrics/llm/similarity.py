@@ -14,7 +14,9 @@ Large groups of copies would still make many pairs, so
   that this leaves in different groups are paired,
 - a pair goes on only if 1,024-bit parity maps of both sets allow the needed
   overlap.  Each shingle flips one bit, so the maps differ in no more bits than
-  the sets differ in shingles: no linked pair is lost.
+  the sets differ in shingles: no linked pair is lost.  Sets larger than that
+  are compared by maps of their own size as well, as 1,024 bits say nothing
+  about them.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ MAP_WORDS = 16
 _COUNTS = pa.schema({"shingle": pa.int64(), "n": pa.int64()})
 _SETS = pa.schema({
     "n_shingles": pa.int64(), "print1": pa.int64(), "print2": pa.int64(),
-    "short": pa.list_(pa.int64()), "parity": pa.list_(pa.int64()),
+    "short": pa.list_(pa.int64()), "parity": pa.list_(pa.int64()), "wide": pa.binary(),
 })
 
 
@@ -74,8 +76,24 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.array([r[0] for r in most.collect()][::-1], np.int64).view(np.uint64)
 
 
+def parity_map(shingles: np.ndarray) -> bytes | None:
+    """One bit or more for each shingle of a large set; None for a set that MAP_WORDS can tell apart."""
+    if len(shingles) <= 32 * MAP_WORDS:
+        return None
+    bits = 1 << (len(shingles) - 1).bit_length()
+    flips = np.bincount(((shingles >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(bool), bitorder="little").tobytes()
+
+
+def bits_apart(one: bytes, other: bytes) -> int:
+    """How many bits two maps differ in, the longer one folded to the length of the other."""
+    size = min(len(one), len(other)) // 8
+    folded = [np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, size)) for m in (one, other)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def describe_sets(docs: DataFrame, words: int, percent: int, key: str) -> DataFrame:
-    """Per document: key, n_shingles, fingerprint, shingles of its short lists, parity map."""
+    """Per document: key, n_shingles, fingerprint, shingles of its short lists, parity maps."""
     frequent = frequent_shingles(docs, words)
     order = np.argsort(frequent)
     known = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -106,7 +124,8 @@ def describe_sets(docs: DataFrame, words: int, percent: int, key: str) -> DataFr
                                              pa.array(parity)),
                 ]
                 prints = [pa.array(np.diff(s).view(np.int64)) for s in sums]
-                yield pa.record_batch([part.column(0), pa.array(sizes), *prints, *lists],
+                wide = [parity_map(shingles[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                yield pa.record_batch([part.column(0), pa.array(sizes), *prints, *lists, pa.array(wide, pa.binary())],
                                       names=[batch.schema.names[0], *_SETS.names])
 
     schema = StructType(docs.select(key).schema.fields + from_arrow_schema(_SETS).fields)
@@ -124,6 +143,22 @@ def _maps_fit(a: str, b: str, percent: int) -> Column:
     return differ <= both - 2 * F.ceil(percent * both / (100 + percent))
 
 
+def wide_maps_fit(pairs: DataFrame, wide: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those of two large sets whose own maps (id, n, wide) rule them out."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n, m, one, other in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+                both = (n or 0) + (m or 0)
+                kept.append(one is None or other is None
+                            or bits_apart(one, other) <= both - 2 * -(-percent * both // (100 + percent)))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    one, other = wide.toDF("a", "n_a", "wide_a"), wide.toDF("b", "n_b", "wide_b")
+    full = pairs.join(one, "a", "left").join(other, "b", "left").select("a", "b", "n_a", "n_b", "wide_a", "wide_b")
+    return full.mapInArrow(fit, full.select("a", "b").schema)
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, key: str) -> DataFrame:
     """The pairs (a, b) of keys whose documents are similar enough."""
     pairs = materialize(pairs)
@@ -164,24 +199,31 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     key reachable by links.  A document without words, or with a NULL text, has
     no shingles and links with nothing.  Keys should be unique.
     """
-    described = materialize(describe_sets(docs, words, percent, key))
-    distinct = materialize(described.where("n_shingles > 0").groupBy("print1", "print2").agg(
-        F.min(key).alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"),
-        F.first("short").alias("short"), F.first("parity").alias("parity")))
+    described = describe_sets(docs, words, percent, key).withColumn("_row", F.monotonically_increasing_id())
+    described = materialize(described)
+    # One row stands for all with an equal set; the others need no lists.
+    equal = described.where("n_shingles > 0").groupBy(F.col("print1").alias("_1"), F.col("print2").alias("_2")).agg(
+        F.min(F.when(F.col(key).isNotNull(), F.struct(key, "_row"))).alias("first"), F.count(F.lit(1)).alias("copies"))
+    equal = sized_broadcast(materialize(equal.where("copies > 1").drop("copies")))
+    described = described.join(equal, (F.col("print1") == F.col("_1")) & (F.col("print2") == F.col("_2")), "left")
+    distinct = described.where("n_shingles > 0 and (first is null or first._row = _row)").select(
+        F.col(key).alias("id"), F.col("n_shingles").alias("n"), "short", "parity", "wide")
+    wide = distinct.where("wide is not null").select("id", "n", "wide")
     maps = distinct.select("id", F.struct("n", *[F.col("parity")[k].alias(f"m{k}") for k in range(MAP_WORDS)]).alias("map"))
 
     postings = distinct.select("id", "n", F.explode("short").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("members"))
-    shared = sized_broadcast(materialize(shared.where("members > 1").drop("members")))
-    lists = materialize(postings.join(shared, "shingle").select("shingle", "id", "n", "head"))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("shingle")
+    lists = materialize(postings.join(sized_broadcast(materialize(shared)), "shingle", "left_semi"))
+    heads = sized_broadcast(materialize(lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"))))
 
     def allowed(pairs: DataFrame) -> DataFrame:
         one, other = maps.toDF("a", "map_a"), maps.toDF("b", "map_b")
         return pairs.join(one, "a").join(other, "b").where(_maps_fit("map_a", "map_b", percent)).select("a", "b")
 
-    to_head = lists.where((F.col("id") != F.col("head.id")) & _sizes_fit(F.col("n"), F.col("head.n"), percent))
+    to_head = lists.join(heads, "shingle").where(
+        (F.col("id") != F.col("head.id")) & _sizes_fit(F.col("n"), F.col("head.n"), percent))
     to_head = to_head.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = verified_links(allowed(to_head), docs, words, percent, key)
+    links = verified_links(wide_maps_fit(allowed(to_head), wide, percent), docs, words, percent, key)
 
     # Lists whose members are still in different groups.
     grouped = components(links)
@@ -195,12 +237,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
                       & (F.col("one.component") != F.col("other.component"))
                       & _sizes_fit(F.col("one.n"), F.col("other.n"), percent) & _maps_fit("one", "other", percent))
     across = across.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
-    links = links.unionByName(verified_links(across, docs, words, percent, key))
+    links = links.unionByName(verified_links(wide_maps_fit(across, wide, percent), docs, words, percent, key))
 
-    grouped = components(links)
-    groups = distinct.join(grouped, distinct["id"] == grouped["node"], "left").where("copies > 1 or node is not null")
-    groups = sized_broadcast(materialize(groups.select(
-        F.col("print1").alias("_1"), F.col("print2").alias("_2"), F.coalesce("component", "id").alias("component"))))
-    return described.join(
-        groups, (F.col("n_shingles") > 0) & (F.col("print1") == F.col("_1")) & (F.col("print2") == F.col("_2")), "left"
-    ).select(key, "n_shingles", F.coalesce("component", key).alias("component_id"))
+    grouped = sized_broadcast(materialize(components(links)))
+    stands_for = described.select(key, "n_shingles", F.coalesce(f"first.{key}", key).alias("_id"))
+    return stands_for.join(grouped, (F.col("n_shingles") > 0) & (F.col("_id") == F.col("node")), "left").select(
+        key, "n_shingles", F.coalesce("component", "_id").alias("component_id"))

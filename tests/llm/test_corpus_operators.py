@@ -44,6 +44,10 @@ def documents(spark, texts):
 
 def test_similar_groups(spark):
     texts = random_texts(1, 120)
+    # Two long texts, each with a near copy at either side of the threshold.
+    for start in (0, 5000):
+        long = [str(i) for i in range(start, start + 1200)]
+        texts += [" ".join(long), " ".join(long[:1050]), " ".join(long[:1000])]
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -59,6 +63,18 @@ def test_similar_groups(spark):
     assert similarity.similar_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_maps_of_large_sets_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    for size in (600, 1100, 5000):
+        shingles = rng.integers(0, 1 << 63, size * 2, dtype=np.uint64)
+        one, near, far = shingles[:size], shingles[size // 20 : size + size // 20], shingles[size:]
+        maps = [similarity.parity_map(s) for s in (one, near, far, one[: size * 9 // 10])]
+        assert similarity.bits_apart(maps[0], maps[1]) <= 2 * (size // 20)
+        assert similarity.bits_apart(maps[0], maps[3]) <= size - size * 9 // 10
+        assert similarity.bits_apart(maps[0], maps[2]) > 0.3 * size
+    assert similarity.parity_map(shingles[:512]) is None
+
+
 def test_contamination(spark):
     texts = random_texts(2, 60)
     items = [("a", texts[20]), ("b", "an anx"), ("c", None), (None, texts[21]), ("a", texts[20])]
