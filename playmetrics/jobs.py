@@ -15,6 +15,7 @@ from playmetrics.operators import (
     approx,
     dimensions,
     facts,
+    forecast,
     gameplay,
     kpis,
     quality,
@@ -448,6 +449,16 @@ def first_purchase_conversion(spark, data_dir):
     return revenue.first_purchase_conversion(warehouse(spark, data_dir).core_events)
 
 
+def acquisition_value(spark, data_dir):
+    return revenue.acquisition_value(
+        warehouse(spark, data_dir).core_events, read_table(spark, data_dir, "store_receipts"),
+        read_table(spark, data_dir, "currency_rates"))
+
+
+def activity_forecast(spark, data_dir):
+    return forecast.activity_forecast(warehouse(spark, data_dir).core_events)
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ on the key columns, so a NULL key never matches and is counted.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -502,3 +503,33 @@ def end_to_end_reconciliation(events: DataFrame, fact: DataFrame, daily: DataFra
             )
         ),
     )
+
+
+def release_gate(tables: dict[str, DataFrame]) -> DataFrame:
+    """check_name, failures, passed: the checks that tables must pass before anyone uses them.
+
+    ``tables`` holds the core tables, dimensions, fact and marts by name.
+    Failures are surplus rows, orphans, gaps, unmatched keys or rows of
+    difference; a check passes without any.
+    """
+    t = tables
+    events, content, performance = t["core_events"], t["dim_game_content"], t["gameplay_performance"]
+    core_rows = F.col("core_event_rows")
+    differ = F.abs(F.col("fact_event_rows") - core_rows) + F.abs(F.col("daily_kpi_event_rows") - core_rows)
+    found = {
+        "core_params_duplicates": core_params_duplicates(t["core_event_params"]).select("extra_parameter_rows"),
+        "core_params_orphans": core_params_orphans(t["core_event_params"], events),
+        "core_properties_duplicates": core_properties_duplicates(t["core_user_properties"]).select(
+            "extra_property_rows"),
+        "core_properties_orphans": core_properties_orphans(t["core_user_properties"], events),
+        "calendar_gaps": calendar_gaps(t["dim_date"]),
+        "unmatched_event_dates": unmatched_event_dates(events, t["dim_date"]),
+        "dim_user_duplicates": dim_user_duplicates(t["dim_user"]).agg(_rows()),
+        "unmatched_event_users": unmatched_event_users(events, t["dim_user"]),
+        "dim_content_duplicates": dim_content_duplicates(content).agg(_rows()),
+        "gameplay_missing_content": gameplay_missing_content(content, performance).agg(_rows()),
+        "end_to_end_reconciliation": end_to_end_reconciliation(events, t["fact_events"], t["daily_kpis"]).select(differ),
+    }
+    rows = [df.toDF("failures").select(F.lit(name).alias("check_name"), F.col("failures").cast("bigint"))
+            for name, df in found.items()]
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions import columns as C
 from playmetrics.operators.dimensions import user_first_touch, user_lifetime
+from playmetrics.operators.retention import week_start
 from playmetrics.session import sized_broadcast
 
 USD = "decimal(38,2)"
@@ -56,10 +57,43 @@ def daily_revenue(receipts: DataFrame, rates: DataFrame, daily_activity: DataFra
         C.safe_ratio(net, "daily_active_users").alias("net_usd_per_active_player"))
 
 
+def acquired_players(events: DataFrame) -> DataFrame:
+    """Per player: acquisition source and medium, and the first active date."""
+    return user_first_touch(events).select("user_pseudo_id", "acquisition_source", "acquisition_medium").join(
+        user_lifetime(events).select("user_pseudo_id", "first_active_date"), "user_pseudo_id")
+
+
+def acquisition_value(events: DataFrame, receipts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per cohort week and acquisition channel: players, payers and revenue per player in 7 and 30 days.
+
+    Receipts without a value and refunded ones don't count.  A cohort's revenue
+    is NULL until its last player's days are over.
+    """
+    paid = valued_receipts(receipts, rates).where("usd is not null and refunded_timestamp is null")
+    # Summed up by day first, so a player's many receipts are a few rows in the join.
+    paid = paid.groupBy("user_pseudo_id", "charge_date").agg(F.sum("usd").alias("usd"))
+    players = acquired_players(events)
+    after = F.datediff("charge_date", "first_active_date")
+    spent = players.join(paid, "user_pseudo_id").groupBy("user_pseudo_id").agg(
+        *[F.sum(F.when(after < n, F.col("usd"))).alias(f"usd_{n}") for n in (7, 30)])
+    cohorts = players.join(spent.withColumn("paid", F.lit(True)), "user_pseudo_id", "left").groupBy(
+        week_start("first_active_date").alias("cohort_week"), "acquisition_source", "acquisition_medium",
+    ).agg(F.count(F.lit(1)).alias("players"), F.count("paid").alias("paying_players"),
+          *[F.coalesce(F.sum(f"usd_{n}"), F.lit(0)).alias(f"usd_{n}") for n in (7, 30)])
+    last = events.agg(F.max("event_date").alias("last_date"))
+
+    def per_player(n: int) -> Column:
+        over = F.date_add("cohort_week", 6 + n - 1) <= F.col("last_date")
+        return F.when(over, C.safe_ratio(f"usd_{n}", "players")).alias(f"usd_per_player_{n}d")
+
+    return cohorts.crossJoin(F.broadcast(last)).select(
+        "cohort_week", "acquisition_source", "acquisition_medium", "players", "paying_players",
+        per_player(7), per_player(30))
+
+
 def first_purchase_conversion(events: DataFrame) -> DataFrame:
     """Per acquisition source and medium: players, payers, and days from first activity to first purchase."""
-    players = user_first_touch(events).select("user_pseudo_id", "acquisition_source", "acquisition_medium").join(
-        user_lifetime(events).select("user_pseudo_id", "first_active_date"), "user_pseudo_id")
+    players = acquired_players(events)
     bought = events.where("event_name = 'in_app_purchase' and user_pseudo_id is not null").groupBy(
         "user_pseudo_id").agg(F.min("event_date").alias("first_purchase"))
     days = F.datediff("first_purchase", "first_active_date")

@@ -236,6 +236,7 @@ MUST_BE_ZERO = {
     "core_properties_orphans": ("orphan_property_rows",),
     # An event without a name has no event key.
     "fact_missing_keys": ("missing_date_keys", "missing_user_keys"),
+    "release_gate": ("failures",),
 }
 MUST_BE_EQUAL = {
     "fact_grain": [("core_event_rows", "fact_event_rows", "distinct_fact_keys")],
@@ -396,6 +397,7 @@ def core_to_marts(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str,
             f, written["gameplay_performance"]
         ),
         "end_to_end_reconciliation": quality.end_to_end_reconciliation(w.core_events, f, d),
+        "release_gate": quality.release_gate({name: pub.read(name) for name in CORE_TABLES} | written),
     }
     keep_checks(spark, root, "mart", checks)
     inventory = quality.table_inventory(

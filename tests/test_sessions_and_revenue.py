@@ -8,7 +8,7 @@ from decimal import Decimal
 from rows import param, raw_df, raw_row
 
 from playmetrics import jobs
-from playmetrics.operators import facts, reports, revenue, sessions
+from playmetrics.operators import facts, forecast, reports, revenue, sessions
 from playmetrics.plans.warehouse import Warehouse
 
 MIDNIGHT = 1709251200000000  # 2024-03-01
@@ -100,6 +100,39 @@ def test_days_to_the_first_purchase(spark):
     assert got == {"ads": ("cpc", 2, 1, 50.0, 2.0, 2.0), None: (None, 1, 0, 0.0, None, None)}
 
 
+def test_acquisition_value_by_cohort(spark):
+    hour = 3600 * 1_000_000
+    ad = {"name": None, "medium": "cpc", "source": "ads"}
+    rows = [event("a", 1, "first_open", traffic_source=ad), event("b", 2, "first_open", traffic_source=ad),
+            event("c", 24 * 20, "x")]
+    receipts = spark.createDataFrame(
+        [(str(i), who, "USD", 1_000_000 * usd, MIDNIGHT + 24 * day * hour, refunded)
+         for i, (who, usd, day, refunded) in enumerate([
+             ("a", 3, 6, None), ("a", 5, 7, None), ("b", 9, 1, MIDNIGHT), ("x", 7, 1, None), (None, 7, 1, None)])],
+        "receipt_id string, user_pseudo_id string, currency string, amount_micros long, "
+        "charged_timestamp long, refunded_timestamp long")
+    rates = spark.createDataFrame([("q", dt.date(2024, 1, 1), "USD", 1_000_000)],
+                                  "quote_id string, quote_date date, currency string, usd_micros_per_unit long")
+    got = sorted(revenue.acquisition_value(Warehouse(raw_df(spark, rows)).core_events, receipts, rates).collect())
+    # The first of March 2024 is a Friday; the last event is on the 21st.
+    assert [tuple(r) for r in got] == [
+        (dt.date(2024, 2, 26), "ads", "cpc", 2, 1, 1.5, None), (dt.date(2024, 3, 18), None, None, 1, 0, None, None)]
+
+
+def test_forecast_learns_from_the_past_only(spark):
+    def rows(regulars_stay):
+        days = [(f"regular{i}", DAY + dt.timedelta(d)) for i in range(30) for d in range(0, 60, 2)
+                if regulars_stay or d < 46]
+        days += [(f"lapsed{i}", DAY + dt.timedelta(i % 10)) for i in range(30)]
+        return spark.createDataFrame([*days, (None, DAY + dt.timedelta(59))], "user_pseudo_id string, event_date date")
+
+    seen, changed = ({r.user_pseudo_id: r for r in forecast.activity_forecast(rows(s)).collect()} for s in (True, False))
+    assert len(seen) == 60
+    assert tuple(seen["regular3"])[1:] == (23, 7, 7.0) and tuple(seen["lapsed3"])[1:] == (1, 0, 0.0)
+    assert changed["regular3"].actual_active_days == 0 and changed["regular3"].predicted_active_days == 7
+    assert forecast.activity_forecast(rows(True).limit(0)).count() == 0
+
+
 def test_rolling_actives_equal_a_count_by_hand(spark):
     active = {"a": [0, 1, 8, 40], "b": [3, 9, 16, 17], "c": [30]}
     rows = [event(u, 24 * d + 1, "x") for u, days in active.items() for d in days]
