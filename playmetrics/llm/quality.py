@@ -34,12 +34,16 @@ CHARACTER_CLASSES = (r"[a-z]+", r"\s+", r"[^\x00-\x7F]+", r"[A-Z]+", r"[.,;:!?'\
 
 _WORD_BREAK = r"[\x20\x09-\x0D]+"
 
+_WINDOWS = """
+if(size(words) < 3, cast(array() as array<bigint>),
+   transform(slice(words, 3, size(words)), (third, i) -> xxhash64(words[i], words[i + 1], third)))
+"""
 #: Starts of 3-word windows found more than once, in order.  Window hashes are
 #: sorted with their place in the low bits, so equal windows become neighbours.
+#: Most texts repeat no window and need no sorting.
 _PACKED_WINDOWS = """
-if(size(words) < 3, cast(array() as array<bigint>), sort_array(transform(
-  sequence(0, size(words) - 3),
-  i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), place_bits) | i)))
+if(size(array_distinct(hashes)) = size(hashes), cast(array() as array<bigint>),
+   sort_array(transform(hashes, (h, i) -> shiftleft(h, place_bits) | i)))
 """
 _REPEATED_STARTS = """
 sort_array(transform(
@@ -59,6 +63,7 @@ def base_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.col("text").alias("rest0"),
     )
     base = base.withColumn("place_bits", F.length(F.bin(F.size("words"))))
+    base = base.withColumn("hashes", F.expr(_WINDOWS))
     base = base.withColumn("windows", F.expr(_PACKED_WINDOWS))
     base = base.withColumn("starts", F.expr(_REPEATED_STARTS))
     covered = F.expr("aggregate(transform(starts, (s, i) -> least(3, coalesce(get(starts, i + 1) - s, 3))), "
@@ -70,7 +75,7 @@ def base_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return base.select(
         key, "lang",
         F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.regexp_replace("text", _WORD_BREAK, "")).cast("long").alias("word_chars"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
