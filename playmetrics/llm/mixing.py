@@ -1,47 +1,56 @@
 """Interleave document sources by target weights with a proportionally fair schedule.
 
-Each source is cut into blocks of about ``block_rows`` rows.  The schedule runs
-in frames: a frame takes from every source that still has blocks as many as
-its share.  Inside a frame of m slots, block i (from 0) of a source with k
-blocks is released at slot floor(i * m / k) and due by slot
-ceil((i + 1) * m / k).  Each slot goes to the released block with the earliest
-deadline, which meets all deadlines, so after any slot every source is less
-than one block away from its proportional part.  When a source runs out, later
-frames are shared by the others in their old proportions.  No row is dropped
-or repeated.
-
-A frame's pattern depends only on how many blocks each source gives.  That
-changes at most twice per source, so the few distinct patterns are worked out
-once, in small tables, and joined to the rows.
+Each source is cut into blocks of about ``block_rows`` rows, and each slot of
+the schedule takes one block.  The ideal mixture gives every source its exact
+weight at any time; when a source runs out, the others share its part in their
+old proportions.  A block may come once the ideal mixture has begun it, and
+each slot goes to the one of these that the ideal mixture ends first.  That
+ends every block in time, so after any slot a source is less than one block
+away from its ideal part, however long the schedule.  No row is dropped or
+repeated.
+
+The ideal mixture runs on a clock: a source of weight w ends block i (from 0)
+at (i + 1) / w.
+
+Only the SOURCES_ALONE heaviest sources compete for slots one by one.  Any
+others are lanes of sources whose weights differ by less than a factor of two.
+A lane competes like a source, and its blocks come in the order of the clock,
+which keeps these sources less than two blocks away from their ideal part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.session import materialize
+from playmetrics.session import materialize, sized_broadcast
 
-#: Slots of a full frame; a source's share is a whole number of slots, at least 1.
-FRAME_SLOTS = 200
+#: Each slot looks at all lanes, so their number is kept small.
+SOURCES_ALONE = 200
 
-#: Most sources a mixture may have.  It bounds the broadcast schedule at
-#: (2 * sources + 1) * (FRAME_SLOTS + sources) rows, about 160,000.
-MAX_SOURCES = 200
+#: Slots worked out together; it only keeps the arrays that grow slot by slot short.
+_RUN = 1000
 
-_EARLIEST_DEADLINE_FIRST = """
+#: ``lanes`` has the times at which each lane begins its blocks and ends the
+#: last one, ``ends`` the time at the end of each slot.
+_EARLIEST_END_FIRST = f"""
 aggregate(
-  sequence(0, slots - 1),
-  named_struct('done', transform(blocks, k -> 0), 'order', cast(array() as array<int>)),
-  (state, slot) -> transform(
-    array(array_min(transform(blocks, (k, s) -> if(
-      get(state.done, s) < k and floor(get(state.done, s) * slots / k) <= slot,
-      named_struct('deadline', ceil((get(state.done, s) + 1) * slots / k), 'source', s),
-      null)))),
-    next -> named_struct(
-      'done', transform(state.done, (d, s) -> if(s = next.source, d + 1, d)),
-      'order', array_append(state.order, next.source)))[0],
-  state -> state.order)
+  sequence(0, (size(ends) - 1) div {_RUN}),
+  named_struct('done', transform(lanes, k -> 0), 'runs', cast(array() as array<array<int>>)),
+  (whole, run) -> transform(
+    array(aggregate(
+      slice(ends, run * {_RUN} + 1, {_RUN}),
+      named_struct('done', whole.done, 'order', cast(array() as array<int>)),
+      (state, now) -> transform(
+        array(array_min(transform(lanes, (lane, k) -> if(
+          get(lane.times, get(state.done, k) + 1) > 0 and get(lane.times, get(state.done, k)) < now,
+          named_struct('end', get(lane.times, get(state.done, k) + 1), 'lane', k),
+          null)))),
+        next -> named_struct(
+          'done', transform(state.done, (d, k) -> if(k = next.lane, d + 1, d)),
+          'order', array_append(state.order, next.lane)))[0])),
+    part -> named_struct('done', part.done, 'runs', array_append(whole.runs, part.order)))[0],
+  whole -> transform(flatten(whole.runs), k -> lanes[k].lane))
 """
 
 
@@ -57,52 +66,60 @@ def tempered_weights(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
 
 
 def block_plan(sizes: DataFrame, weights: DataFrame, block_rows: int = 100) -> DataFrame:
-    """Blocks in all and per frame of each source.
+    """Blocks, weight and lane of each source.
 
-    A source without a positive weight gets the smallest share, one block a
-    frame; weights of sources without rows have no effect.
+    A source without a positive weight gets the smallest weight of the others;
+    weights of sources without rows have no effect.
     """
     positive = weights.where("weight > 0 and weight < double('infinity')")
     plan = sizes.join(positive.groupBy("source").agg(F.sum("weight").alias("weight")), "source", "left")
-    total = plan.agg(F.coalesce(F.sum("weight"), F.lit(1.0)).alias("total"))
-    return plan.crossJoin(F.broadcast(total)).select(
+    known = plan.agg(F.min("weight").alias("least"), F.max("weight").alias("most"))
+    plan = plan.crossJoin(F.broadcast(known)).select(
         "source",
         F.ceil(F.col("n_rows") / block_rows).cast("int").alias("n_blocks"),
-        F.greatest(F.lit(1), F.round(F.coalesce("weight", F.lit(0.0)) / F.col("total") * FRAME_SLOTS))
-        .cast("int").alias("share"),
+        F.coalesce(F.coalesce("weight", "least") / F.col("most"), F.lit(1.0)).alias("weight"),
+    )
+    place = F.row_number().over(Window.orderBy(F.desc("weight"), "source"))
+    return plan.withColumn("place", place).select(
+        "source", "n_blocks", "weight",
+        F.when(F.col("place") <= SOURCES_ALONE, F.col("place")).otherwise(F.floor(F.log2("weight")) - 1)
+        .cast("int").alias("lane"),
     )
 
 
-def frame_schedule(plan: DataFrame) -> DataFrame:
-    """Slots of every distinct frame pattern.
+def block_ends(plan: DataFrame, lane: str) -> DataFrame:
+    """lane, nth (from 1), time: when the ideal mixture has given nth blocks of a lane's sources.
 
-    One row per pattern, source and block of the frame: ``first_frame`` (the
-    pattern holds from there to the next one), ``slots`` of such a frame,
-    ``slots_before`` the first of them, and the block's ``slot`` in its frame.
+    Between the times at which two sources run out, blocks pass at the rate of
+    the weights that are left.
     """
-    whole = plan.agg(F.sort_array(F.collect_list(F.struct("source", "n_blocks", "share"))).alias("sources"))
-    patterns = whole.select(
-        "sources",
-        F.explode(F.expr(
-            "array_distinct(concat(array(0), flatten(transform(sources, "
-            "s -> array(s.n_blocks div s.share, s.n_blocks div s.share + 1)))))"
-        )).alias("first_frame"),
-    ).select(
-        "sources", "first_frame",
-        F.expr("transform(sources, s -> int(greatest(0, least(s.share, s.n_blocks - s.share * first_frame))))")
-        .alias("blocks"),
-        F.expr("aggregate(sources, 0L, (sum, s) -> sum + least(s.n_blocks, s.share * first_frame))")
-        .alias("slots_before"),
-    ).withColumn("slots", F.expr("int(aggregate(blocks, 0, (sum, k) -> sum + k))"))
-    ordered = patterns.where("slots > 0").select(
-        "first_frame", "slots", "slots_before", "sources",
-        F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot", "number"),
-    )
-    nth = "row_number() over (partition by first_frame, number order by slot) - 1"
-    return ordered.select(
-        F.expr("sources[number].source").alias("source"), "first_frame", F.expr(nth).alias("nth"),
-        "slots", "slots_before", "slot",
-    )
+    by_end = Window.partitionBy("lane").orderBy("end", "source")
+    stretches = plan.select(F.expr(lane).alias("lane"), "source", "n_blocks", "weight",
+                            (F.col("n_blocks") / F.col("weight")).alias("end")).select(
+        "lane", "source", "end",
+        (F.sum("n_blocks").over(by_end.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_blocks")).alias("gone"),
+        F.sum("weight").over(by_end.rowsBetween(0, Window.unboundedFollowing)).alias("rate"),
+    ).withColumn("last", F.floor(F.col("gone") + F.col("rate") * F.col("end") + 1e-4))
+    stretches = stretches.withColumn("first", F.lag("last", 1, 0).over(by_end) + 1)
+    return stretches.where("first <= last").select(
+        "lane", "gone", "rate", F.explode(F.sequence("first", "last")).alias("nth")
+    ).select("lane", "nth", ((F.col("nth") - F.col("gone")) / F.col("rate")).alias("time"))
+
+
+def block_schedule(plan: DataFrame) -> DataFrame:
+    """source, block, slot: one row per block."""
+    times = F.transform(F.sort_array(F.collect_list(F.struct("nth", "time"))), lambda x: x["time"])
+    lanes = block_ends(plan, "lane").groupBy("lane").agg(F.concat(F.array(F.lit(0.0)), times).alias("times"))
+    lanes = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "times"))).alias("lanes"))
+    # A block that begins just when a slot ends is not for that slot, whatever the rounding.
+    ends = block_ends(plan, "0").agg(F.transform(times, lambda t: t * (1 - 1e-10)).alias("ends"))
+    slots = materialize(lanes.crossJoin(ends)).where("size(ends) > 0").select(
+        F.posexplode(F.expr(_EARLIEST_END_FIRST)).alias("slot", "lane"))
+    slots = slots.withColumn("nth", F.row_number().over(Window.partitionBy("lane").orderBy("slot")))
+    blocks = plan.select("source", "lane", "weight", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("block"))
+    middle = (F.col("block") + 0.5) / F.col("weight")
+    blocks = blocks.withColumn("nth", F.row_number().over(Window.partitionBy("lane").orderBy(middle, "source")))
+    return blocks.join(slots, ["lane", "nth"]).select("source", "block", "slot")
 
 
 def mix_sources(
@@ -118,40 +135,29 @@ def mix_sources(
     their source by a hash of ``key``, so blocks differ a little in size and
     rows with equal keys share a block.  The result is sorted by slot, then by
     hash; written out, file order and row order keep the mix.  An input column
-    named mix_slot is replaced.  An empty table gives an empty result.  More
-    than MAX_SOURCES sources raise ValueError.
+    named mix_slot is replaced.  An empty table gives an empty result.
     """
-    sizes = materialize(source_sizes(docs, source))
-    if (n := sizes.count()) > MAX_SOURCES:
-        raise ValueError(f"{n} sources; a mixture may have {MAX_SOURCES}")
-    plan = materialize(block_plan(sizes, weights, block_rows).coalesce(1))
-    schedule = materialize(frame_schedule(plan).coalesce(1))
-    starts = schedule.agg(F.sort_array(F.collect_set("first_frame")).alias("starts"))
-    lookup = plan.crossJoin(F.broadcast(starts)).select(
-        F.struct("source", "n_blocks", "share", "starts").alias("_plan")
-    )
+    plan = materialize(block_plan(source_sizes(docs, source), weights, block_rows))
+    if (n := plan.count()) > SOURCES_ALONE:
+        raise ValueError(f"{n} sources; a mixture may have {SOURCES_ALONE}")
+    schedule = materialize(block_schedule(plan))
+    lookup = plan.select(F.struct("source", "n_blocks").alias("_plan"))
+    slots = schedule.select(F.struct("*").alias("_slot"))
     columns = [c for c in docs.columns if c != "mix_slot"]
-    order = F.xxhash64(F.col(key), F.lit("mix"))
     dealt = (
         docs.join(
-            F.broadcast(lookup),
+            sized_broadcast(lookup),
             F.coalesce(docs[source].cast("string"), F.lit("")) == F.col("_plan.source"),
         )
-        .withColumn("_hash", order)
+        .withColumn("_hash", F.xxhash64(F.col(key), F.lit("mix")))
         .withColumn("_block", F.expr("int(pmod(_hash, _plan.n_blocks))"))
-        .withColumn("_frame", F.expr("_block div _plan.share"))
-        .withColumn("_first", F.expr("array_max(filter(_plan.starts, f -> f <= _frame))"))
     )
-    slots = schedule.select(F.struct("*").alias("_slot"))
     return (
         dealt.join(
-            F.broadcast(slots),
-            (F.col("_plan.source") == F.col("_slot.source"))
-            & (F.col("_first") == F.col("_slot.first_frame"))
-            & (F.expr("_block % _plan.share") == F.col("_slot.nth")),
+            sized_broadcast(slots),
+            (F.col("_plan.source") == F.col("_slot.source")) & (F.col("_block") == F.col("_slot.block")),
         )
-        .withColumn("mix_slot", F.expr(
-            "_slot.slots_before + (_frame - _first) * _slot.slots + _slot.slot"))
+        .withColumn("mix_slot", F.col("_slot.slot").cast("long"))
         .sort("mix_slot", "_hash")
         .select(*[F.col(f"`{c}`") for c in columns], "mix_slot")
     )

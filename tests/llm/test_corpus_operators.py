@@ -171,6 +171,31 @@ def test_mixture_stays_near_its_weights(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+@pytest.mark.parametrize(("blocks", "weights", "most"), [
+    ([900, *[40] * 19], [30.0, *[3.16] * 19], 1),  # no weight is a round part of the whole
+    ([300, *range(1, 151)], [17.3, *[1.0] * 150], 1),
+    ([50, *[1 + i % 7 for i in range(700)]], [40.0, *[1 + i % 5 / 3 for i in range(700)]], 2),
+])
+def test_schedule_follows_exact_weights(spark, blocks, weights, most):
+    """Also after some sources have run out, and with hundreds of sources."""
+    names = [f"s{i}" for i in range(len(blocks))]
+    sizes = spark.createDataFrame(list(zip(names, blocks)), "source string, n_rows long")
+    plan = mixing.block_plan(sizes, spark.createDataFrame(list(zip(names, weights)), "source string, weight double"), 1)
+    rows = sorted(mixing.block_schedule(plan).collect(), key=lambda r: r.slot)
+    assert [r.slot for r in rows] == list(range(sum(blocks)))
+    assert len({(r.source, r.block) for r in rows}) == len(rows)
+    size, weight, done = np.array(blocks, float), np.array(weights), np.zeros(len(blocks))
+    ideal = np.zeros(len(blocks))
+    for row in rows:
+        done[int(row.source[1:])] += 1
+        left = 1.0
+        while left > 1e-9 and (open_ := size - ideal > 1e-9).any():
+            rate = weight * open_ / weight[open_].sum()
+            step = min(left, ((size - ideal)[open_] / rate[open_]).min())
+            ideal, left = ideal + rate * step, left - step
+        assert abs(done - ideal).max() < most
+
+
 def test_token_files(spark):
     from tokenizers import Tokenizer
 
