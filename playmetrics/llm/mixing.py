@@ -138,8 +138,6 @@ def mix_sources(
     named mix_slot is replaced.  An empty table gives an empty result.
     """
     plan = materialize(block_plan(source_sizes(docs, source), weights, block_rows))
-    if (n := plan.count()) > SOURCES_ALONE:
-        raise ValueError(f"{n} sources; a mixture may have {SOURCES_ALONE}")
     schedule = materialize(block_schedule(plan))
     lookup = plan.select(F.struct("source", "n_blocks").alias("_plan"))
     slots = schedule.select(F.struct("*").alias("_slot"))

@@ -169,6 +169,8 @@ def test_mixture_stays_near_its_weights(spark):
         if len([s for s in order if s <= slot]) == slot + 1:
             assert all(abs(done[s] - share[s] * (slot + 1)) < 1 for s in share)
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
+    many = docs.withColumn("source", F.concat(F.lit("site"), F.col("doc_id") % 700))
+    assert mixing.mix_sources(many, weights, block_rows=5).select("doc_id").distinct().count() == 3000
 
 
 @pytest.mark.parametrize(("blocks", "weights", "most"), [
