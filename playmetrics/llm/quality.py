@@ -2,8 +2,10 @@
 
 Two histograms of each document, of its character classes and of its most
 common function words, are compared with those of each language by the
-Jensen-Shannon distance (0 to 1).  A document stays if some language is near
-enough in both.  The languages' histograms are sums over the whole corpus.
+Jensen-Shannon distance (0 to 1).  The languages' histograms are sums over the
+whole corpus.  A document stays if its distances from the nearest language are
+usual, both among all documents of its language and among those of about its
+length, since short texts are farther from any histogram by chance alone.
 """
 
 from __future__ import annotations
@@ -11,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.session import materialize
+from playmetrics.session import materialize, sized_broadcast
 
 #: Documents with fewer words fail; shorter histograms say too little.
 MIN_WORDS = 50
 #: Percentage of words in repeated 3-word windows above which a document fails.
 MAX_REPEATED_PERCENT = 50
-#: Largest distances from the nearest language.
+#: A distance is usual up to so many standard deviations above the mean.
+USUAL_DEVIATIONS = 3
+#: Largest distances from the nearest language, also where few documents say what is usual.
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.95
 
@@ -128,6 +132,18 @@ def language_references(histograms: DataFrame) -> DataFrame:
     )).alias("languages"))
 
 
+def within_usual(judged: DataFrame, by: list[str]) -> DataFrame:
+    """``judged`` with ``near`` false where a distance is unusual among the sound documents of its group."""
+    distances = ["character_distance", "word_distance"]
+    usual = judged.where("not base_failed").groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(
+        *[(F.avg(d) + USUAL_DEVIATIONS * F.stddev_samp(d)).alias(f"_{d}") for d in distances])
+    usual = sized_broadcast(materialize(usual))
+    # One document alone has no deviation, and nothing to be unusual against.
+    unusual = [F.coalesce(F.col(d) > F.col(f"_{d}"), F.lit(False)) for d in distances]
+    joined = judged.join(usual, [F.col(c) == F.col(f"_{c}") for c in by], "left")
+    return joined.withColumn("near", F.col("near") & ~(unusual[0] | unusual[1])).select(*judged.columns)
+
+
 def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Counts, distances and verdict: one row per row of ``docs``.
 
@@ -155,8 +171,14 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (
         F.col("word_distance") <= MAX_WORD_DISTANCE)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    judged = materialize(judged.select(
+        key, *measures, "character_distance", "word_distance",
+        F.coalesce(near, F.lit(False)).alias("near"),
+        F.coalesce("lang", F.lit("")).alias("lang"),
+        F.length(F.bin("n_words")).alias("length"),
+    ))
+    for group in (["lang"], ["lang", "length"]):
+        judged = within_usual(judged, group)
     return judged.select(
-        key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(near, F.lit(False))).alias("kept"),
-        "character_distance", "word_distance",
-    )
+        key, *measures, (~F.col("base_failed") & F.col("near")).alias("kept"), "character_distance", "word_distance")

@@ -113,6 +113,14 @@ def test_quality_counts(spark):
         assert not (failed and row.kept)
 
 
+def test_quality_verdict_on_labelled_rows(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    found = quality.judge_quality(docs).where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.quality: r.kept for r in found.collect()}
+    assert kept[1] > 0.99 and kept[0] < 0.2
+
+
 def test_url_verdicts(spark):
     listed = ["https://www.bad.net/page/?utm_source=x", "http://bad.net/q?b=2&a=1#top"]
     cases = {
