@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from playmetrics.llm.fm_index import FmIndex
 from playmetrics.llm.words import ALPHANUMERIC, row_blocks, word_hashes
+from playmetrics.session import materialize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 8 << 20
@@ -130,15 +131,19 @@ def find_passages(
     ``benchmark`` has item_id and text.  spans are the words [first, last)
     inside any occurrence, merged; n_hit is how many they are; items are the
     distinct ids of items found, as strings in order.  An item without id is
-    named ''.  NULL texts have no words.  With a benchmark of several passes,
-    rows that share a key are taken as one document.
+    named ''.  NULL texts have no words.  Keys may repeat or be NULL.
     """
     spark = docs.sparkSession
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.coalesce("text", F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-total // PASS_BYTES) or 1
-    schema = StructType(docs.select(key).schema.fields + from_arrow_schema(_FOUND).fields)
+    rows = docs.select(F.col(key).alias("_row"), "text")
+    if passes > 1:
+        # What the passes find is put together by row, as keys may repeat.
+        rows = materialize(docs.select(
+            F.struct(F.monotonically_increasing_id().alias("number"), F.col(key).alias("key")).alias("_row"), "text"))
+    schema = StructType(rows.select("_row").schema.fields + from_arrow_schema(_FOUND).fields)
 
     def search(number: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == number).collect()
@@ -150,16 +155,16 @@ def find_passages(
                     shard = batch.slice(first, last - first)
                     yield _scan_shard(shard, phrases.value)
 
-        return docs.select(key, "text").mapInArrow(scan, schema)
+        return rows.mapInArrow(scan, schema)
 
     found = search(0)
     for number in range(1, passes):
         found = found.unionByName(search(number))
     if passes > 1:
-        found = found.groupBy(key).agg(
+        found = found.groupBy("_row").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"))
-    return found.select(key, "n_words", F.expr(_COVERED).alias("n_hit"), "spans",
+            F.flatten(F.collect_list("items")).alias("items")).withColumn("_row", F.col("_row.key"))
+    return found.select(F.col("_row").alias(key), "n_words", F.expr(_COVERED).alias("n_hit"), "spans",
                         F.array_sort(F.array_distinct("items")).alias("items"))
 
 

@@ -28,7 +28,10 @@ from playmetrics.session import materialize, sized_broadcast
 #: Each slot looks at all lanes, so their number is kept small.
 SOURCES_ALONE = 200
 
-#: Slots worked out together; it only keeps the arrays that grow slot by slot short.
+#: Slots worked out in one row, which bounds the memory of that task.
+SLOTS_TOGETHER = 1_000_000
+
+#: Slots of a shorter run within it; it only keeps the arrays that grow slot by slot short.
 _RUN = 1000
 
 #: ``lanes`` has the times at which each lane begins its blocks and ends the
@@ -106,15 +109,30 @@ def block_ends(plan: DataFrame, lane: str) -> DataFrame:
     ).select("lane", "nth", ((F.col("nth") - F.col("gone")) / F.col("rate")).alias("time"))
 
 
-def block_schedule(plan: DataFrame) -> DataFrame:
-    """source, block, slot: one row per block."""
-    times = F.transform(F.sort_array(F.collect_list(F.struct("nth", "time"))), lambda x: x["time"])
-    lanes = block_ends(plan, "lane").groupBy("lane").agg(F.concat(F.array(F.lit(0.0)), times).alias("times"))
-    lanes = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "times"))).alias("lanes"))
-    # A block that begins just when a slot ends is not for that slot, whatever the rounding.
-    ends = block_ends(plan, "0").agg(F.transform(times, lambda t: t * (1 - 1e-10)).alias("ends"))
-    slots = materialize(lanes.crossJoin(ends)).where("size(ends) > 0").select(
-        F.posexplode(F.expr(_EARLIEST_END_FIRST)).alias("slot", "lane"))
+def block_schedule(plan: DataFrame, slots_together: int = SLOTS_TOGETHER) -> DataFrame:
+    """source, block, slot: one row per block.
+
+    The slots are given out one after the other, ``slots_together`` in one row;
+    from one such row to the next go only the numbers of blocks that each lane has had.
+    """
+    in_order = Window.partitionBy("lane").orderBy("nth")
+    lanes = materialize(block_ends(plan, "lane").withColumn("begin", F.lag("time", 1, 0.0).over(in_order)))
+    ends = materialize(block_ends(plan, "0"))
+    slots = plan.select(F.lit(0).cast("long").alias("slot"), "lane").limit(0)
+    for start in range(0, ends.count(), slots_together):
+        # A block that begins just when a slot ends is not for that slot, whatever the rounding.
+        now = ends.where(F.col("nth").between(start + 1, start + slots_together)).agg(
+            F.transform(F.sort_array(F.collect_list("time")), lambda t: t * (1 - 1e-10)).alias("ends"))
+        had = slots.groupBy(F.col("lane").alias("_lane")).agg(F.count(F.lit(1)).alias("had"))
+        waiting = lanes.join(F.broadcast(had), F.col("lane") == F.col("_lane"), "left").crossJoin(
+            F.broadcast(now.select(F.array_max("ends").alias("until")))
+        ).where("nth > coalesce(had, 0) and begin < until")
+        blocks = F.sort_array(F.collect_list(F.struct("nth", "begin", "time")))
+        times = F.concat(F.array(blocks[0]["begin"]), F.transform(blocks, lambda x: x["time"]))
+        row = waiting.groupBy("lane").agg(times.alias("times")).agg(
+            F.sort_array(F.collect_list(F.struct("lane", "times"))).alias("lanes")).crossJoin(now)
+        given = materialize(row).select(F.posexplode(F.expr(_EARLIEST_END_FIRST)).alias("slot", "lane"))
+        slots = slots.unionByName(materialize(given.select((F.col("slot") + F.lit(start)).cast("long").alias("slot"), "lane")))
     slots = slots.withColumn("nth", F.row_number().over(Window.partitionBy("lane").orderBy("slot")))
     blocks = plan.select("source", "lane", "weight", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("block"))
     middle = (F.col("block") + 0.5) / F.col("weight")

@@ -99,6 +99,17 @@ def test_contamination(spark):
     assert contamination.find_passages(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_of_rows_that_share_a_key(spark, monkeypatch):
+    """A benchmark searched in several passes gives the same rows as in one."""
+    texts = random_texts(2, 60)
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("if(doc_id % 3 = 0, null, doc_id % 5)"))
+    benchmark = spark.createDataFrame([(str(i), texts[i]) for i in range(20, 30)], "item_id string, text string")
+    columns = ["doc_id", "n_words", "n_hit", "items"]
+    once = contamination.find_passages(docs, benchmark).select(columns).collect()
+    monkeypatch.setattr(contamination, "PASS_BYTES", sum(len((t or "").encode()) for t in texts[20:30]) // 2)
+    assert sorted(map(str, contamination.find_passages(docs, benchmark).select(columns).collect())) == sorted(map(str, once))
+
+
 def test_quality_counts(spark):
     texts = random_texts(3, 60) + ["a b\na b\n\n \na b ", "#$ & <>|*% x"]
     for row in quality.judge_quality(documents(spark, texts)).collect():
@@ -191,7 +202,7 @@ def test_schedule_follows_exact_weights(spark, blocks, weights, most):
     names = [f"s{i}" for i in range(len(blocks))]
     sizes = spark.createDataFrame(list(zip(names, blocks)), "source string, n_rows long")
     plan = mixing.block_plan(sizes, spark.createDataFrame(list(zip(names, weights)), "source string, weight double"), 1)
-    rows = sorted(mixing.block_schedule(plan).collect(), key=lambda r: r.slot)
+    rows = sorted(mixing.block_schedule(plan, 5000).collect(), key=lambda r: r.slot)
     assert [r.slot for r in rows] == list(range(sum(blocks)))
     assert len({(r.source, r.block) for r in rows}) == len(rows)
     size, weight, done = np.array(blocks, float), np.array(weights), np.zeros(len(blocks))
