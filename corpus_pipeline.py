@@ -7,7 +7,7 @@ return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmetrics.llm import contamination, mixing, similarity, token_codes, toxicity
@@ -21,6 +21,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id") == F.col("_id"), "left_anti")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with ``_place``: a number from each row's file and place in it."""
+    paths = docs.select(F.col("_metadata.file_path").alias("_path")).distinct()
+    files = materialize(paths.select("_path", F.row_number().over(Window.orderBy("_path")).alias("_file")))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    number = F.shiftleft(F.col("_file").cast("long"), 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_path").select(*docs.columns, number.alias("_place"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity."""
     score = toxicity.train_scorer(docs, table(spark, data_dir, "labels"))
@@ -29,9 +38,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of similar documents, the one with the smallest doc_id."""
-    groups = similarity.similar_groups(docs, words=5, percent=80)
-    return _without(docs, groups.where("component_id <> doc_id"))
+    """Of each group of similar documents, one row: the first of those with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = similarity.similar_groups(rows, words=5, percent=80, key="_place").where("n_shingles > 0")
+    groups = materialize(groups.select("_place", "component_id"))
+    shared = sized_broadcast(materialize(groups.where("component_id <> _place").select("component_id").distinct()))
+    members = materialize(groups.join(shared, "component_id", "left_semi").join(rows.select("_place", "doc_id"), "_place"))
+    stays = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_place"))["_place"].alias("_place"))
+    dropped = sized_broadcast(materialize(members.select("_place").join(stays, "_place", "left_anti")))
+    return rows.join(dropped, "_place", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -285,6 +285,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert none.agg(F.max("score")).first()[0] == 0
 
 
+def test_one_row_of_each_similar_group_stays(spark, tmp_path):
+    """Also of rows that share a doc_id or have none."""
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (3, three), (2, three), (4, None), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, one), (None, two), (2, three), (4, None), (4, None)]))
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
