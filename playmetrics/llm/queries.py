@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.llm import contamination, licenses, mixing, quality, similarity, token_codes, toxicity, warc
+from playmetrics.llm import byte_pairs, contamination, licenses, mixing, quality, similarity, token_codes, toxicity, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labels."""
     return toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def encode_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-pair ids and of the text that they decode to."""
+    return byte_pairs.encoding_report(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
