@@ -10,13 +10,16 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is shipped to every task as a broadcast
-# join side.  Dimensions are counted after they are materialised, so the
-# check is exact and costs a metadata-sized job.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest join side that is shipped to every task, in bytes of its hash table.
+# Sides are measured after they are materialised, so the check is exact and
+# reads no more than the side itself.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
+# What a hash table holds for each row besides its values.
+ROW_OVERHEAD_BYTES = 40
 
 # Settings the jobs are tuned for.  They are suggestions for the caller's
 # session builder; nothing in the library depends on them for correctness.
@@ -105,12 +108,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes in memory: 8 for a number, more for texts and nested values."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        return 8 + F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+    return F.lit(8)
 
-    Callers pass materialised dimensions, so the count is cheap.  Above the
-    limit the join stays a shuffle join and adaptive execution decides.
+
+def table_bytes(df: DataFrame) -> int:
+    """About how many bytes a hash table of all rows takes."""
+    row = sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(ROW_OVERHEAD_BYTES))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows take no more than ``max_bytes``.
+
+    Callers pass materialised tables, so measuring is cheap.  Above the limit
+    the join stays a shuffle join and adaptive execution decides.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df

@@ -15,9 +15,9 @@ def test_scale_conf_bounds():
 
 
 def test_broadcast_only_within_limit(spark):
-    df = spark.range(10)
-    hinted = sized_broadcast(df, max_rows=100)
-    plain = sized_broadcast(df, max_rows=5)
+    df = spark.range(10).selectExpr("id", "repeat('x', 1000) as text", "array(struct(id, 'y' as b)) as nested")
+    hinted = sized_broadcast(df, max_bytes=20_000)
+    plain = sized_broadcast(df, max_bytes=10_000)
     assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in plain._jdf.queryExecution().analyzed().toString()
 
