@@ -211,8 +211,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     wide = distinct.where("wide is not null").select("id", "n", "wide")
     maps = distinct.select("id", F.struct("n", *[F.col("parity")[k].alias(f"m{k}") for k in range(MAP_WORDS)]).alias("map"))
 
-    postings = distinct.select("id", "n", F.explode("short").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("shingle")
+    # The smaller set of a pair shares one of its first few short lists.
+    few = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    postings = distinct.select("id", "n", F.posexplode("short").alias("place", "shingle")).select(
+        "id", "n", "shingle", (F.col("place") < few).alias("first"))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"), F.bool_or("first").alias("met"))
+    shared = shared.where("members > 1 and met").select("shingle")
     lists = materialize(postings.join(sized_broadcast(materialize(shared)), "shingle", "left_semi"))
     heads = sized_broadcast(materialize(lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"))))
 
@@ -228,15 +232,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     # Lists whose members are still in different groups.
     grouped = components(links)
     members = lists.join(grouped, lists["id"] == grouped["node"], "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component"))
+        "shingle", "id", "first", F.coalesce("component", "id").alias("component"))
     mixed = members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     members = materialize(members.join(mixed, "shingle", "left_semi").join(maps, "id"))
-    one = members.select("shingle", F.struct("id", "component", "map.*").alias("one"))
+    one = members.where("first").select("shingle", F.struct("id", "component", "map.*").alias("one"))
     other = members.select("shingle", F.struct("id", "component", "map.*").alias("other"))
-    across = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("one.id") < F.col("other.id"))
+    across = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("one.n") <= F.col("other.n"))
                       & (F.col("one.component") != F.col("other.component"))
                       & _sizes_fit(F.col("one.n"), F.col("other.n"), percent) & _maps_fit("one", "other", percent))
-    across = across.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+    across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
     links = links.unionByName(verified_links(wide_maps_fit(across, wide, percent), docs, words, percent, key))
 
     grouped = sized_broadcast(materialize(components(links)))

@@ -170,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, key: str
     rows = rows.withColumn("sha", F.sha1("html"))
     copies = rows.where(F.octet_length("html") >= least_bytes).groupBy(F.col("sha").alias("_sha")).agg(
         F.max("key").alias("last"), F.count(F.lit(1)).alias("n"))
-    copies = sized_broadcast(materialize(copies.where("n > 1").drop("n")), 500_000)
+    copies = sized_broadcast(materialize(copies.where("n > 1").drop("n")))
     rows = rows.join(copies, F.col("sha") == F.col("_sha"), "left").select(
         F.col("key").cast("string"), "url", "html",
         F.when(F.col("key") < F.col("last"), F.col("last").cast("string")).alias("refers_to"))
