@@ -34,8 +34,8 @@ LOOSE_SPACE = re.compile(r" (?!\S)").search
 BETWEEN_SPACES = re.compile(r" ?[^ ]+").findall
 BEFORE_SPACE = re.compile(r"(?= \S)").split
 
-#: Bytes of known pieces at which a worker starts afresh.
-KNOWN_BYTES = 64 << 20
+#: Bytes of known pieces at which a worker starts afresh, and what a piece takes besides its text.
+KNOWN_BYTES, PIECE_BYTES = 96 << 20, 250
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -208,7 +208,7 @@ class Encoder:
         sizes = (last - first)[in_order]
         self.ids = np.concatenate([self.ids, ids[ragged(first[in_order], sizes)]])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.known_bytes += sum(map(len, pieces))
+        self.known_bytes += sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of each text's ids."""
