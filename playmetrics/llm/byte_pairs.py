@@ -37,6 +37,9 @@ BEFORE_SPACE = re.compile(r"(?= \S)").split
 #: Bytes of known pieces at which a worker starts afresh, and what a piece takes besides its text.
 KNOWN_BYTES, PIECE_BYTES = 96 << 20, 250
 
+#: Ids decoded at a time.
+IDS_TOGETHER = 200_000
+
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -272,8 +275,13 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
             lists = batch.column(at)
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            yield pa.record_batch([*batch.columns, pa.array(vocabulary.decode(ids, counts), pa.string())],
-                                  names=schema.names)
+            ends, first = np.r_[0, np.cumsum(counts)], 0
+            while first < len(batch):
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + IDS_TOGETHER, "right")) - 1)
+                texts = vocabulary.decode(ids[ends[first] : ends[last]], counts[first:last])
+                yield pa.record_batch([*batch.slice(first, last - first).columns, pa.array(texts, pa.string())],
+                                      names=schema.names)
+                first = last
 
     return encoded.select(*others).mapInArrow(decode, schema)
 
