@@ -37,7 +37,7 @@ IDS_PER_FILE = 8_000_000
 #: Ids read at a time to check documents, unless one alone has more.
 IDS_PER_READ = 1_000_000
 #: Words whose ids a worker remembers, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 800_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40
 
 
 def encode_ids(ids: np.ndarray) -> Iterator[bytes]:
