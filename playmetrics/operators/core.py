@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Key and order of the rows that survive in each core table.
+EVENT_RULE = (["event_id"], ["country", "loaded_at"])
+PARAM_RULE = (["event_id", "parameter_name"], ["loaded_at", "parameter_value"])
+PROPERTY_RULE = (["event_id", "property_name"], ["loaded_at", "property_value"])
+
+
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` and then every other column.
 
@@ -32,25 +38,25 @@ def core_events(stg: DataFrame) -> DataFrame:
     Copies in other date partitions collapse too, and all rows with a NULL
     id (no timestamp) collapse into a single row.
     """
-    return keep_first(stg, ["event_id"], ["country", "loaded_at"]).select(*stg.columns)
+    return keep_first(stg, *EVENT_RULE).select(*stg.columns)
 
 
-def _trusted_children(stg_children: DataFrame, events: DataFrame, name_col: str, value_col: str):
+def _trusted_children(stg_children: DataFrame, events: DataFrame, rule: tuple[list[str], list[str]]):
     # NULL ids never match; dropping them before the join keeps the rows of
     # every timestamp-less event from meeting in one shuffle partition.
     parents = events.select("event_id").where(F.col("event_id").isNotNull())
     children = stg_children.where(F.col("event_id").isNotNull())
     # Deduplicating first cuts the copies of a replayed event down before the
     # shuffle; whether a row is trusted depends on its event alone.
-    first = keep_first(children, ["event_id", name_col], ["loaded_at", value_col])
+    first = keep_first(children, *rule)
     return first.join(parents, "event_id", "left_semi").select(*stg_children.columns)
 
 
 def core_event_params(stg_params: DataFrame, events: DataFrame) -> DataFrame:
     """Parameters of trusted events, one per (event id, name), merged across copies."""
-    return _trusted_children(stg_params, events, "parameter_name", "parameter_value")
+    return _trusted_children(stg_params, events, PARAM_RULE)
 
 
 def core_user_properties(stg_props: DataFrame, events: DataFrame) -> DataFrame:
     """User-property snapshots of trusted events, one per (event id, property name)."""
-    return _trusted_children(stg_props, events, "property_name", "property_value")
+    return _trusted_children(stg_props, events, PROPERTY_RULE)

@@ -56,12 +56,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def register_files(
-    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: list[str]
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: list[str], recover: bool = True
 ) -> None:
     """Make ``table`` an external catalog table over the files at ``path``, whatever it showed before.
 
     Only the catalog entry is replaced.  A managed table of that name, which
-    owns its files, is refused.
+    owns its files, is refused.  With ``recover`` its partitions are those found below ``path``.
     """
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -70,6 +70,6 @@ def register_files(
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
-    if partition_by:
+    if partition_by and recover:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
