@@ -132,6 +132,13 @@ def language_references(histograms: DataFrame) -> DataFrame:
     )).alias("languages"))
 
 
+def known_languages(judged: DataFrame) -> DataFrame:
+    """The values of ``lang`` whose sound documents mostly have common words; in others these say nothing."""
+    with_words = F.avg((F.col("word_distance") < 1).cast("int"))
+    return judged.where("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(with_words.alias("share")).where(
+        "share > 0.5").select("_lang")
+
+
 def within_usual(judged: DataFrame, by: list[str]) -> DataFrame:
     """``judged`` with ``near`` false where a distance is unusual among the sound documents of its group."""
     distances = ["character_distance", "word_distance"]
@@ -149,7 +156,8 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     ``docs`` has the key, text and lang; other columns are left out.  A NULL
     or empty text fails the base rules.  A document without any common word
-    has word distance 1.  Keys should be unique: rows that share a
+    has word distance 1, which counts against it only in a language whose
+    documents mostly have some.  Keys should be unique: rows that share a
     key share their common-word counts.
     """
     counts = base_measures(docs.select(F.col(key), "text", "lang"), key)
@@ -169,8 +177,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         .withColumn("p", F.expr(_shares("dense")))
         .withColumn("word_distance", F.when(F.col("common").isNull(), 1.0).otherwise(word_distance))
     )
-    near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (
-        F.col("word_distance") <= MAX_WORD_DISTANCE)
+    near = F.col("character_distance") <= MAX_CHARACTER_DISTANCE
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = materialize(judged.select(
         key, *measures, "character_distance", "word_distance",
@@ -178,6 +185,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.length(F.bin("n_words")).alias("length"),
     ))
+    known = sized_broadcast(materialize(known_languages(judged)))
+    usual_words = F.col("_lang").isNull() | (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    judged = judged.join(known, F.col("lang") == F.col("_lang"), "left").withColumn(
+        "near", F.col("near") & usual_words).drop("_lang")
     for group in (["lang"], ["lang", "length"]):
         judged = within_usual(judged, group)
     return judged.select(
