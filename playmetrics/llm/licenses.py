@@ -65,15 +65,16 @@ def notice_spans(docs: DataFrame, notices: tuple = NOTICES, key: str = "doc_id")
     grams = with_words(docs, key).select(key, F.posexplode(F.expr(_GRAMS)).alias("p", "gram"))
     votes = grams.join(F.broadcast(known), "gram").groupBy(key, "notice", "size", (F.col("p") - F.col("t")).alias("d"))
     diagonals = votes.agg(
-        F.count(F.lit(1)).alias("votes"), F.min("p").alias("first"), F.max("p").alias("last"))
+        F.collect_set("t").alias("places"), F.min("p").alias("first"), F.max("p").alias("last"))
     by_place = f"partition by {key}, notice order by d"
     runs = diagonals.withColumn("new", F.expr(f"int(coalesce(d - lag(d) over ({by_place}) > {MAX_SHIFT}, true))"))
     runs = runs.withColumn("run", F.expr(f"sum(new) over ({by_place})"))
     spans = runs.groupBy(key, "notice", "size", "run").agg(
-        F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("parts"),
+        F.flatten(F.collect_list("places")).alias("places"),
         F.min("first").alias("first_word"), (F.max("last") + GRAM_WORDS).alias("end_word"))
-    # A part with v votes in a row covers v + GRAM_WORDS - 1 words of the notice.
-    covered = F.least(F.lit(1.0), (F.col("votes") + F.col("parts") * (GRAM_WORDS - 1)) / F.col("size"))
+    # A word of the notice counts once, however many parts of the span have it.
+    words = F.flatten(F.transform("places", lambda t: F.sequence(t, t + GRAM_WORDS - 1)))
+    covered = F.size(F.array_distinct(words)) / F.col("size")
     fits = (F.col("covered") >= MIN_COVERED) & (F.col("end_word") - F.col("first_word") <= F.col("size") * 1.5)
     labels = table.select("notice", "label")
     return spans.withColumn("covered", covered).where(fits).join(F.broadcast(labels), "notice").select(

@@ -132,6 +132,19 @@ def test_quality_verdict_on_labelled_rows(spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.2
 
 
+def test_quality_of_a_language_without_known_words(spark, data_root):
+    """Made-up sentences of Polish words, beside documents in other languages."""
+    rng = random.Random(9)
+    words = ("kot pies dom woda chleb stary nowy dobry jest byli mamy oraz przez nad pod rzeka ulica miasto szybko "
+             "wolno dzisiaj jutro wczoraj zawsze nigdy okno drzwi krzes\u0142o").split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(80, 200))).capitalize() + "." for _ in range(200)]
+    polish = spark.createDataFrame([(-i - 1, t, "pl") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang").union(polish)
+    found = quality.judge_quality(docs).where("doc_id < 0 and not base_failed")
+    kept = found.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("kept").cast("int")).alias("kept")).first()
+    assert kept.n > 150 and kept.kept > 0.95
+
+
 def test_url_verdicts(spark):
     listed = ["https://www.bad.net/page/?utm_source=x", "http://bad.net/q?b=2&a=1#top"]
     cases = {
@@ -152,11 +165,12 @@ def test_url_verdicts(spark):
 def test_license_places(spark):
     texts = [None, "", "The MIT License, or an Apache license; MIT license", "under the GNU general-public LICENSE",
              "Text.\nLicensed under CC BY-NC 4.0. More", "Permission is hereby granted, free of any charge, to any "
-             "person obtaining a copy of this software and associated documentation files", "license mit"]
+             "person obtaining a copy of this software and associated documentation files", "license mit",
+             "Licensed under CC or under CC BY"]
     found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
     assert [tuple(r)[1:6] for r in found[:4]] == [
         (0, 0, None, None, ""), (0, 0, None, None, ""), (9, 3, 1, 7, "apache,mit"), (6, 1, 3, 3, "gpl")]
-    assert [r.labels for r in found] == ["", "", "apache,mit", "gpl", "cc-by-nc", "mit", ""]
+    assert [r.labels for r in found] == ["", "", "apache,mit", "gpl", "cc-by-nc", "mit", "", ""]
 
 
 def test_chats_read_back(spark):
