@@ -3,12 +3,10 @@
 A global ``row_number()`` over an unpartitioned window moves every row into
 one task.  Instead the rows are range-partitioned and sorted by the key order
 (``orderBy``: sampling splits even a heavily repeated sort value across
-tasks), each row gets ``monotonically_increasing_id`` (partition index in the
-high bits, position in the low bits), and the result is checkpointed so the
-range boundaries cannot change between the two passes below.  The row count
-of each partition (one small row per partition, so bounded by the partition
-count, not the data) is turned into running offsets, which are broadcast and
-added to each row's position: no further shuffle.
+tasks) and written once, as columns, to the shared scratch folder.  A row's
+key is its place in its file plus the rows of all earlier files.  These sums
+(one small row per file, so bounded by the partition count, not the data) are
+broadcast: no further shuffle, and a reader of few columns reads only those.
 """
 
 from __future__ import annotations
@@ -16,25 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.session import materialize
-
-_POSITION_BITS = 33
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
+from playmetrics.session import materialize, scratch_path
 
 
 def surrogate_key(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
     """Prepend a dense ``bigint`` key 1..N following ``order_by`` (must be total)."""
-    ordered = materialize(
-        df.orderBy(*order_by).withColumn("_mono", F.monotonically_increasing_id())
-    )
-    part = F.shiftright("_mono", _POSITION_BITS)
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n"))
-    offsets = materialize(
-        counts.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    key = F.col("_offset") + F.col("_mono").bitwiseAND(F.lit(_POSITION_MASK)) + 1
-    return ordered.join(F.broadcast(offsets), part == F.col("_part")).select(key.alias(name), *df.columns)
+    path = scratch_path(df.sparkSession, "sorted")
+    df.orderBy(*order_by).write.parquet(path)
+    files = df.sparkSession.read.schema(df.schema).parquet(path)
+    # Files are named after the number of their partition, then of the file within it.
+    file, number = F.col("_metadata.file_name"), F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = files.groupBy(file.alias("_file")).agg(F.count(F.lit(1)).alias("n"))
+    offsets = materialize(counts.select("_file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset")))
+    placed = files.select("*", file.alias("_name"), F.col("_metadata.row_index").alias("_index"))
+    key = F.col("_offset") + F.col("_index") + 1
+    return placed.join(F.broadcast(offsets), F.col("_name") == F.col("_file")).select(key.alias(name), *df.columns)
 
 
 def number_few(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
