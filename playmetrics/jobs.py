@@ -8,25 +8,32 @@ answer.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.operators import (
     approx,
+    catalog,
     dimensions,
     facts,
     forecast,
     gameplay,
+    history,
     kpis,
+    purchases,
     quality,
     reports,
     retention,
     revenue,
     sessions,
+    sharing,
 )
 from playmetrics.plans import ingest
 from playmetrics.plans.warehouse import Warehouse
 from playmetrics.sources import shards
+from playmetrics.session import scratch_path
 from playmetrics.sources.raw import read_raw, read_table
 
 
@@ -459,6 +466,38 @@ def activity_forecast(spark, data_dir):
     return forecast.activity_forecast(warehouse(spark, data_dir).core_events)
 
 
+def release_health(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return sessions.release_health(w.core_events, w.core_event_params)
+
+
+def player_history(spark, data_dir):
+    return history.player_history(warehouse(spark, data_dir).core_events)
+
+
+def purchase_reconciliation(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return purchases.purchase_reconciliation(
+        w.core_events, w.core_event_params, read_table(spark, data_dir, "store_receipts"))
+
+
+def event_parameter_catalog(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return catalog.event_parameter_catalog(w.core_events, w.core_event_params)
+
+
+def approx_player_overlap(spark, data_dir):
+    """Answered from daily summaries, which are written first."""
+    events = warehouse(spark, data_dir).core_events
+    return approx.approx_player_overlap(approx.store_player_summaries(events, scratch_path(spark, "players")))
+
+
+def share_events(spark, data_dir):
+    """Released with a new secret, which is then forgotten: two releases can't be joined by their tokens."""
+    events = warehouse(spark, data_dir).core_events
+    return sharing.share_events(events, scratch_path(spark, "shared-events"), secrets.token_bytes(32))
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 
@@ -481,8 +520,6 @@ def plan_shard_resume(spark, data_dir, overwrite: bool = False):
 
 
 def _publish_root(spark: SparkSession) -> str:
-    from playmetrics.session import scratch_path
-
     return scratch_path(spark, "warehouse")
 
 

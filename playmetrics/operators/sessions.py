@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmetrics import rules
 from playmetrics.functions import columns as C
 from playmetrics.operators.facts import content_keys, pivot_params
 from playmetrics.session import materialize
@@ -62,6 +63,36 @@ def player_sessions(events: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def release_health(events: DataFrame, params: DataFrame) -> DataFrame:
+    """Per platform and app version: sessions and players, and the shares of them without a crash.
+
+    A crash is an ``app_exception`` marked as fatal.  A session belongs to the
+    version of its first event.
+    """
+    fatal = params.where(
+        (F.col("parameter_name") == "fatal") & F.lower("parameter_value").isin(rules.VALIDATED_TRUE)
+    ).select("event_id", F.lit(1).alias("fatal"))
+    rows = events.select("event_id", "event_name", "user_pseudo_id", "event_timestamp", "event_platform", "app_version")
+    crash = F.when(F.col("event_name") == "app_exception", F.col("fatal"))
+    first = F.min(F.struct("event_timestamp", "event_id", "event_platform", "app_version")).alias("first")
+    parts = sessions_in_day(rows.join(fatal, "event_id", "left")).groupBy("user_pseudo_id", "day", "session_in_day").agg(
+        first, F.count(crash).alias("crashes"))
+    sessions = number_sessions(parts).groupBy("user_pseudo_id", "session_number").agg(
+        F.min("first").alias("first"), F.sum("crashes").alias("crashes"))
+    release = ["event_platform", "app_version"]
+    players = sessions.select("user_pseudo_id", *[F.col(f"first.{c}") for c in release], "crashes").groupBy(
+        *release, "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("crashes").alias("crashes"),
+        F.count_if(F.col("crashes") == 0).alias("sound_sessions"))
+    return players.groupBy(*release).agg(
+        F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("players"), F.sum("crashes").alias("crashes"),
+        F.count_if(F.col("crashes") == 0).alias("sound_players"), F.sum("sound_sessions").alias("sound_sessions"),
+    ).select(
+        *release, "sessions", "players", "crashes",
+        C.safe_ratio("sound_players", "players", 100.0).alias("crash_free_players_pct"),
+        C.safe_ratio("sound_sessions", "sessions", 100.0).alias("crash_free_sessions_pct"))
+
+
 def content_funnel(events: DataFrame, params: DataFrame, dim_content: DataFrame) -> DataFrame:
     """Per level or board: who started it and completed it in that session, came back to it, or gave up.
 
