@@ -1,6 +1,6 @@
 """Interleave document sources by target weights with a proportionally fair schedule.
 
-Each source is cut into blocks of about ``block_rows`` rows, and each slot of
+Each source is cut into blocks of ``block_rows`` rows, and each slot of
 the schedule takes one block.  The ideal mixture gives every source its exact
 weight at any time; when a source runs out, the others share its part in their
 old proportions.  A block may come once the ideal mixture has begun it, and
@@ -140,6 +140,28 @@ def block_schedule(plan: DataFrame, slots_together: int = SLOTS_TOGETHER) -> Dat
     return blocks.join(slots, ["lane", "nth"]).select("source", "block", "slot")
 
 
+def block_places(rows: DataFrame, block_rows: int) -> DataFrame:
+    """source, bucket, block, begin, end: which hashes of a bucket belong to which block of its source.
+
+    ``rows`` has source, bucket and hash.  The rows of a source, in the order of
+    their buckets and hashes, are counted off into blocks.  A bucket holds
+    about as many rows as a block, so no task sorts more than that.
+    """
+    buckets = rows.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = sized_broadcast(materialize(buckets.select(
+        "source", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))))
+    # Rows with equal hashes are folded first, however many they are.
+    hashes = rows.groupBy("source", "bucket", "hash").agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("source", "bucket").orderBy("hash")
+    before = F.col("earlier") + F.sum("n").over(so_far) - F.col("n")
+    blocks = hashes.join(buckets, ["source", "bucket"]).withColumn(
+        "block", F.floor(before / block_rows).cast("int")).groupBy("source", "bucket", "block").agg(
+        F.min("hash").alias("begin"))
+    following = Window.partitionBy("source", "bucket").orderBy("block")
+    return blocks.withColumn("end", F.lead("begin").over(following))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -149,31 +171,25 @@ def mix_sources(
 ) -> DataFrame:
     """All rows of ``docs`` in mixed order, with their slot as ``mix_slot``.
 
-    ``weights`` has columns source and weight.  Rows are dealt to the blocks of
-    their source by a hash of ``key``, so blocks differ a little in size and
-    rows with equal keys share a block.  The result is sorted by slot, then by
-    hash; written out, file order and row order keep the mix.  An input column
-    named mix_slot is replaced.  An empty table gives an empty result.
+    ``weights`` has columns source and weight.  The rows of a source are put
+    in the order of a hash of ``key`` and counted off into blocks of
+    ``block_rows``; only the last block is smaller.  Rows with equal keys share
+    a block.  The result is sorted by slot, then by hash; written out, file
+    order and row order keep the mix.  An input column named mix_slot is
+    replaced.  An empty table gives an empty result.
     """
     plan = materialize(block_plan(source_sizes(docs, source), weights, block_rows))
     schedule = materialize(block_schedule(plan))
-    lookup = plan.select(F.struct("source", "n_blocks").alias("_plan"))
-    slots = schedule.select(F.struct("*").alias("_slot"))
-    columns = [c for c in docs.columns if c != "mix_slot"]
-    dealt = (
-        docs.join(
-            sized_broadcast(lookup),
-            F.coalesce(docs[source].cast("string"), F.lit("")) == F.col("_plan.source"),
-        )
-        .withColumn("_hash", F.xxhash64(F.col(key), F.lit("mix")))
-        .withColumn("_block", F.expr("int(pmod(_hash, _plan.n_blocks))"))
-    )
-    return (
-        dealt.join(
-            sized_broadcast(slots),
-            (F.col("_plan.source") == F.col("_slot.source")) & (F.col("_block") == F.col("_slot.block")),
-        )
-        .withColumn("mix_slot", F.col("_slot.slot").cast("long"))
-        .sort("mix_slot", "_hash")
-        .select(*[F.col(f"`{c}`") for c in columns], "mix_slot")
-    )
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "mix_slot"]
+    sizes = sized_broadcast(plan.select("source", "n_blocks"))
+    rows = docs.select(
+        F.struct(*columns).alias("row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
+        F.xxhash64(F.col(key), F.lit("mix")).alias("hash"),
+    ).join(sizes, "source").withColumn("bucket", F.expr("int(pmod(hash, n_blocks))"))
+    places = block_places(rows.select("source", "bucket", "hash"), block_rows)
+    places = materialize(places.join(sized_broadcast(schedule), ["source", "block"]).select(
+        F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "begin", "end", "slot"))
+    here = (F.col("source") == F.col("_source")) & (F.col("bucket") == F.col("_bucket")) & (
+        F.col("hash") >= F.col("begin")) & (F.col("end").isNull() | (F.col("hash") < F.col("end")))
+    mixed = rows.join(sized_broadcast(places), here).sort("slot", "hash")
+    return mixed.select("row.*", F.col("slot").cast("long").alias("mix_slot"))
