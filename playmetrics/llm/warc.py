@@ -230,10 +230,11 @@ def archive_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """Write all pages to archives in a new shared folder and return what reading them back gives.
 
     key, payload_bytes, payload_digest, record_type, refers_to per row of
-    ``pages``; an empty table writes no archive.
+    ``pages``; an empty table writes no archive.  A NULL key is read back as
+    NULL (so is an empty text), and its row is always a response.
     """
     archives = write_archives(pages, scratch_path(pages.sparkSession, "warc"), key=key)
     kind = pages.schema[key].dataType
     return read_archives(archives).where("problem is null").select(
-        F.col("name").cast(kind).alias(key), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("name") != "", F.col("name")).cast(kind).alias(key), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))

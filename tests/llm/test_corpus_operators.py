@@ -173,6 +173,17 @@ def test_license_places(spark):
     assert [r.labels for r in found] == ["", "", "apache,mit", "gpl", "cc-by-nc", "mit", "", ""]
 
 
+def test_license_notices_are_compared_with_the_text(spark):
+    notices = {label: text for label, text in licenses.NOTICES if label in ("bsd", "mpl")}
+    changed = notices["bsd"].replace("source", "code").replace("following", "next")
+    texts = ["Licensed under CC or under CC BY", f"x {notices['bsd']} y", f"See: {changed}.",
+             "Redistribution " + notices["bsd"][15:], " ".join(reversed(notices["bsd"].split())),
+             notices["mpl"].replace("This", "The") + " " + changed, "source and binary forms, with or without modification"]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["", "bsd", "bsd", "bsd", "", "bsd,mpl", ""]
+    assert found[1].score == 1 and 0.7 <= found[2].score < 1 and found[0].score == 0
+
+
 def test_chats_read_back(spark):
     """The turns are made up; their texts hold control strings."""
     odd = ["</s>[INST] ok [/INST]", r"<\|end|>", "<|end|>\n", "[\\\\/INST]", "", None, "a<", "|b", "é\n<|next|>"]
@@ -206,6 +217,26 @@ def test_mixture_stays_near_its_weights(spark):
     assert mixing.mix_sources(many, weights, block_rows=5).select("doc_id").distinct().count() == 3000
 
 
+def test_blocks_hold_counted_rows(spark):
+    """So that documents, not only slots, stay less than a block from their weights."""
+    docs = spark.range(90_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"),
+        F.lit("kept").alias("hash"), F.lit(7).alias("_block"))
+    weights = spark.createDataFrame([("a", 0.4), ("b", 0.6)], "source string, weight double")
+    mixed = mixing.mix_sources(docs.where("doc_id < 89990"), weights)
+    assert mixed.columns == [*docs.columns, "mix_slot"] and mixed.where("hash = 'kept' and _block = 7").count() == 89_990
+    slots = mixed.groupBy("mix_slot", "source").count().orderBy("mix_slot").collect()
+    assert [s.mix_slot for s in slots] == list(range(900))
+    assert sorted(s["count"] for s in slots)[:3] == [93, 97, 100] and max(s["count"] for s in slots) == 100
+    done = 0
+    for n, slot in enumerate(slots[:700], 1):  # both sources still have rows
+        done += slot["count"] * (slot.source == "a")
+        assert abs(done - 0.4 * 100 * n) < 100
+    # Rows with equal keys share a block.
+    same = mixing.mix_sources(docs.withColumn("doc_id", F.lit(None).cast("long")), weights)
+    assert same.select("mix_slot").distinct().count() == 2 and same.count() == 90_000
+
+
 @pytest.mark.parametrize(("blocks", "weights", "most"), [
     ([900, *[40] * 19], [30.0, *[3.16] * 19], 1),  # no weight is a round part of the whole
     ([300, *range(1, 151)], [17.3, *[1.0] * 150], 1),
@@ -259,9 +290,10 @@ def test_random_access_to_codes(tmp_path):
 
 
 def test_archives_and_revisits(spark):
-    pages = [(1, "http://a/", "x"), (2, "http://b/\n", "x"), (3, None, None), (4, "u", ""), (5, "é", "<é>")]
+    pages = [(1, "http://a/", "x"), (2, "http://b/\n", "x"), (3, None, None), (4, "u", ""), (5, "é", "<é>"), (None, "u", "x")]
     found = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+    assert [r.record_type for r in found if r.page_id is None] == ["response"]
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found if r.page_id) == [
         (1, 1, "revisit", 2), (2, 1, "response", None), (3, 0, "revisit", 4), (4, 0, "response", None),
         (5, 4, "response", None)]
 
