@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.session import materialize, sized_broadcast
+
 GRAM_WORDS = 3
 #: Words that may be put in or left out between two parts of one notice.
 MAX_SHIFT = 3
@@ -118,7 +120,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     found = notice_spans(docs, key=key).groupBy(F.col(key).alias("_key")).agg(
         F.collect_set(F.struct("label", "notice", "first_word", "end_word")).alias("spans"))
     base = with_words(docs, key).select(key, "words", places.alias("places"))
-    near = base.join(found, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn(
+    # Few documents have notices, so the words of the others need no shuffle.
+    near = base.join(sized_broadcast(materialize(found)), F.col(key).eqNullSafe(F.col("_key")), "left").withColumn(
         "near", F.filter(F.expr(_COMPARED), lambda s: s["different"] <= MAX_DIFFERENT))
     return near.select(
         key, F.size("words").cast("long").alias("n_words"),
