@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playmetrics.operators import (
     approx,
     catalog,
+    difficulty,
     dimensions,
     facts,
     forecast,
@@ -28,6 +29,7 @@ from playmetrics.operators import (
     retention,
     revenue,
     sessions,
+    settings,
     sharing,
 )
 from playmetrics.plans import ingest
@@ -466,6 +468,16 @@ def activity_forecast(spark, data_dir):
     return forecast.activity_forecast(warehouse(spark, data_dir).core_events)
 
 
+def fair_content_difficulty(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return difficulty.fair_content_difficulty(w.core_events, w.core_event_params, w.dim_game_content)
+
+
+def game_setting_effects(spark, data_dir):
+    w = warehouse(spark, data_dir)
+    return settings.game_setting_effects(w.core_events, w.core_user_properties)
+
+
 def release_health(spark, data_dir):
     w = warehouse(spark, data_dir)
     return sessions.release_health(w.core_events, w.core_event_params)
