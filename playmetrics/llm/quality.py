@@ -1,16 +1,18 @@
 """Quality rules for documents: repetition counts and divergence from a language's usual text.
 
-Two histograms of each document, of its character classes and of its most
-common function words, are compared with those of each language by the
-Jensen-Shannon distance (0 to 1).  The languages' histograms are sums over the
-whole corpus.  A document stays if its distances from the nearest language are
-usual, both among all documents of its language and among those of about its
-length, since short texts are farther from any histogram by chance alone.
+Two histograms of each document, of its character classes and of its
+language's common words, are compared with those of the language by the
+Jensen-Shannon distance (0 to 1).  The common words and the languages'
+histograms are learned from the whole corpus, so any language will do.  A
+document stays if its distances are usual, both among all documents of its
+language and among those of about its length, since short texts are farther
+from any histogram by chance alone.  Its language is the one that it has the most
+common words of; the given one only counts if it has none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.session import materialize, sized_broadcast
@@ -21,22 +23,18 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A distance is usual up to so many standard deviations above the mean.
 USUAL_DEVIATIONS = 3
-#: Largest distances from the nearest language, also where few documents say what is usual.
+#: Largest distances from the language, also where few documents say what is usual.
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.95
 
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = sorted(set((
-    "the of and to in a is that for it on was with as be by at this from are or an "
-    "der die das und den von zu mit sich des auf für ist im dem nicht ein eine "
-    "le la les et des en un une du est que qui dans pour pas au "
-    "el los las y de por con para se su lo como no"
-).split()))
+#: Common words of a language: so many that the most of its documents have.
+WORDS_PER_LANGUAGE = 30
 
 #: Character classes, taken out of the text one after the other; the rest is a class too.
 CHARACTER_CLASSES = (r"[a-z]+", r"\s+", r"[^\x00-\x7F]+", r"[A-Z]+", r"[.,;:!?'\"()-]+", r"[0-9]+")
 
 _WORD_BREAK = r"[\x20\x09-\x0D]+"
+_LETTER_BREAK = r"[\x00-\x60\x7B-\x7F]+"
 
 _WINDOWS = """
 if(size(words) < 3, cast(array() as array<bigint>),
@@ -87,13 +85,28 @@ def base_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """lang, word, number: the words that the most documents of each language have, from number 0."""
+    words = docs.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), _LETTER_BREAK))).alias("word"))
+    counted = words.where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    ranked = counted.select("lang", "word", (F.row_number().over(most) - 1).alias("number"))
+    return ranked.where(F.col("number") < WORDS_PER_LANGUAGE)
+
+
 def common_word_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """How often each common word occurs, as a map from its number; only documents that have any."""
-    numbered = docs.sparkSession.createDataFrame(list(enumerate(COMMON_WORDS)), "number int, word string")
-    words = docs.select(key, F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
-    counted = words.join(F.broadcast(numbered), "word").groupBy(key, "number").agg(
+    """_key, spoken, common: the language that a document has the most common words of, and how often it has each.
+
+    The counts are a map from the words' numbers.  Documents without any common word have no row.
+    """
+    common = sized_broadcast(materialize(common_words(docs).withColumnRenamed("lang", "spoken")))
+    words = docs.select(F.col(key).alias("_key"), F.explode(F.split(F.lower("text"), _LETTER_BREAK)).alias("word"))
+    counted = words.join(common, "word").groupBy("_key", "spoken", "number").agg(
         F.count(F.lit(1)).cast("double").alias("n"))
-    return counted.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("common"))
+    languages = counted.groupBy("_key", "spoken").agg(
+        F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("common"))
+    most = F.max_by(F.struct("spoken", "common"), F.struct("all", "spoken"))
+    return languages.groupBy("_key").agg(most.alias("most")).select("_key", "most.*")
 
 
 def _shares(counts: str) -> str:
@@ -104,7 +117,7 @@ def _shares(counts: str) -> str:
 
 
 #: The counts of a common-word map in the order of the words.
-_DENSE = f"transform(sequence(0, {len(COMMON_WORDS) - 1}), i -> coalesce(try_element_at(common, i), 0D))"
+_DENSE = f"transform(sequence(0, {WORDS_PER_LANGUAGE - 1}), i -> coalesce(try_element_at(common, i), 0D))"
 
 
 def js_distance(p: str, q: str) -> str:
@@ -114,22 +127,15 @@ def js_distance(p: str, q: str) -> str:
 
 
 def language_references(histograms: DataFrame) -> DataFrame:
-    """One row, ``languages``: the histograms of each language's documents taken together.
+    """_lang, usual_characters, usual_words: the histograms of each language's documents taken together.
 
     Only documents that passed the base rules count.
     """
     sound = histograms.where("not base_failed")
-    sums = [F.sum(F.col("characters")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
-    characters = sound.groupBy("lang").agg(F.array(*sums).alias("characters"))
-    words = sound.select("lang", F.explode("common").alias("number", "n")).groupBy("lang", "number").agg(
-        F.sum("n").alias("n"))
-    common = words.groupBy(F.col("lang").alias("_lang")).agg(
-        F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("common"))
-    both = characters.join(common, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    both = both.withColumn("common", F.expr(_DENSE))
-    return both.agg(F.collect_list(F.struct(
-        F.expr(_shares("characters")).alias("characters"), F.expr(_shares("common")).alias("common"),
-    )).alias("languages"))
+    characters = F.array(*[F.sum(F.col("characters")[i]) for i in range(len(CHARACTER_CLASSES) + 1)])
+    words = F.array(*[F.sum(F.coalesce(F.try_element_at("common", F.lit(i)), F.lit(0.0))) for i in range(WORDS_PER_LANGUAGE)])
+    return sound.groupBy(F.col("lang").alias("_lang")).agg(characters.alias("c"), words.alias("w")).select(
+        "_lang", F.expr(_shares("c")).alias("usual_characters"), F.expr(_shares("w")).alias("usual_words"))
 
 
 def known_languages(judged: DataFrame) -> DataFrame:
@@ -160,29 +166,28 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     documents mostly have some.  Keys should be unique: rows that share a
     key share their common-word counts.
     """
-    counts = base_measures(docs.select(F.col(key), "text", "lang"), key)
+    docs = docs.select(F.col(key), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    counts = base_measures(docs, key)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    common = common_word_counts(docs, key).withColumnRenamed(key, "_key")
-    histograms = materialize(
-        counts.withColumn("base_failed", failed).join(common, F.col(key) == F.col("_key"), "left").drop("_key"))
-    languages = language_references(histograms)
-    nearest = "array_min(transform(languages, l -> {}))"
-    word_distance = F.expr(nearest.format(js_distance("p", "l.common")))
+    spoken = F.coalesce("spoken", "lang")
+    histograms = materialize(counts.withColumn("base_failed", failed).join(
+        common_word_counts(docs, key), F.col(key) == F.col("_key"), "left").withColumn("lang", spoken).drop("_key", "spoken"))
+    languages = sized_broadcast(materialize(language_references(histograms)))
     judged = (
-        histograms.withColumn("languages", languages.scalar())
+        histograms.join(languages, F.col("lang") == F.col("_lang"), "left")
         .withColumn("p", F.expr(_shares("characters")))
-        .withColumn("character_distance", F.expr(nearest.format(js_distance("p", "l.characters"))))
+        .withColumn("character_distance", F.expr(js_distance("p", "usual_characters")))
         .withColumn("dense", F.expr(_DENSE))
         .withColumn("p", F.expr(_shares("dense")))
-        .withColumn("word_distance", F.when(F.col("common").isNull(), 1.0).otherwise(word_distance))
+        .withColumn("word_distance", F.when(F.col("common").isNull(), 1.0).otherwise(F.expr(js_distance("p", "usual_words"))))
     )
     near = F.col("character_distance") <= MAX_CHARACTER_DISTANCE
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = materialize(judged.select(
         key, *measures, "character_distance", "word_distance",
         F.coalesce(near, F.lit(False)).alias("near"),
-        F.coalesce("lang", F.lit("")).alias("lang"),
+        "lang",
         F.length(F.bin("n_words")).alias("length"),
     ))
     known = sized_broadcast(materialize(known_languages(judged)))
