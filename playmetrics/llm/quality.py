@@ -90,8 +90,9 @@ def common_words(docs: DataFrame) -> DataFrame:
     words = docs.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), _LETTER_BREAK))).alias("word"))
     counted = words.where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    ranked = counted.select("lang", "word", (F.row_number().over(most) - 1).alias("number"))
-    return ranked.where(F.col("number") < WORDS_PER_LANGUAGE)
+    # Compared as it is, the rank limits each task's words before they are shuffled.
+    ranked = counted.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= WORDS_PER_LANGUAGE)
+    return ranked.select("lang", "word", (F.col("rank") - 1).alias("number"))
 
 
 def common_word_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
