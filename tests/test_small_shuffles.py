@@ -1,4 +1,4 @@
-"""Finished writes leave no shuffle files."""
+"""Rows that need no comparison stay where they are, and finished writes leave no shuffle files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,33 @@ import time
 
 from pyspark.sql import functions as F
 
+from playmetrics.operators import core
 from playmetrics.plans.releases import Build
 from playmetrics.session import scratch_path
 
 
+def test_only_repeated_keys_are_moved(spark):
+    rows = spark.range(0, 700, numPartitions=7).select(
+        F.when(F.col("id") % 100 == 3, "copied").when(F.col("id") % 100 > 4, F.col("id").cast("string")).alias("key"),
+        F.lit("x").alias("name"), (-F.col("id")).alias("value"))
+    found = core.keep_first(rows, ["key", "name"], ["value"]).select("*", F.spark_partition_id().alias("at")).collect()
+    kept = {r.key: (r.value, r.at) for r in found}
+    assert len(found) == len(kept) == 7 * 95 + 2
+    assert kept["copied"][0] == -603 and kept[None][0] == -604
+    # A few keys share a bit with a repeated one.
+    moved = [key for key, (value, at) in kept.items() if at != -value // 100]
+    assert len(moved) < 70
+
+
+def test_children_of_missing_events_are_dropped(spark):
+    row = "event_id string, parameter_name string, loaded_at int, parameter_value string"
+    params = spark.createDataFrame(
+        [("a", "x", 1, "2"), ("a", "x", 1, "1"), ("a", None, 1, "3"), ("b", "x", 1, "4"), (None, "x", 1, "5")], row)
+    events = spark.createDataFrame([("a",), (None,)], "event_id string")
+    kept = core.core_event_params(params, events).collect()
+    assert {tuple(r) for r in kept} == {("a", "x", 1, "1"), ("a", None, 1, "3")} and len(kept) == 2
+
+
 def shuffle_files(spark) -> set[str]:
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
     names = (files.apply(i).getName() for i in range(files.size()))
