@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
 
+from rows import param, raw_df, raw_row
+
 from playmetrics.operators import core
+from playmetrics.plans import warehouse as W
 from playmetrics.plans.releases import Build
 from playmetrics.session import scratch_path
 
@@ -51,3 +55,31 @@ def test_a_written_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not left
     assert written.count() == 1000
+
+
+def test_tables_that_lie_together_are_not_dealt_out_again(spark, monkeypatch):
+    days = [dt.date(2024, 3, 1 + n % 3) for n in range(300)]
+    rows = [raw_row(event_timestamp=1709251200000000 + n, event_date=day, event_params=[param("level", i=n)],
+                    user_properties=[param("theme", s="x")])
+            for n, day in enumerate(days)]
+    build = Build(spark, scratch_path(spark, "warehouse"))
+    W.build_staging(build, raw_df(spark, rows + rows[:2]))
+    dealt, plain = {}, type(build.read("stg_events")).repartitionByRange
+
+    def counted(df, *columns):
+        dealt[columns] = max(dealt.get(columns, 0), df.count())
+        return plain(df, *columns)
+
+    monkeypatch.setattr(type(build.read("stg_events")), "repartitionByRange", counted)
+    W.build_core(build)
+    assert set(dealt) == {("event_date", "event_name"), ("event_date", "parameter_name"),
+                          ("event_date", "property_name")}
+    # The two repeated events, and a few that share a bit with them.
+    assert all(2 <= n < 30 for n in dealt.values())
+    dealt.clear()
+    W.build_marts(build)
+    assert set(dealt) == {("user_pseudo_id",)}
+    for name in ("core_events", "core_event_params", "core_user_properties", "fact_events"):
+        table = build.read(name)
+        assert table.count() == 300
+        assert table.groupBy("event_date").count().where("count = 100").count() == 3
