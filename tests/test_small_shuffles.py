@@ -83,3 +83,31 @@ def test_tables_that_lie_together_are_not_dealt_out_again(spark, monkeypatch):
         table = build.read(name)
         assert table.count() == 300
         assert table.groupBy("event_date").count().where("count = 100").count() == 3
+
+
+def test_raw_rows_are_moved_by_date_only_where_dates_are_mixed(spark, monkeypatch):
+    day = F.date_add(F.lit("2024-03-01").cast("date"), F.col("n").cast("int"))
+    rows = spark.range(0, 400, numPartitions=4).withColumn("event_timestamp", F.col("id"))
+    sorted_days = rows.withColumn("n", F.floor(F.col("id") / 100)).withColumn("event_date", day)
+    mixed_days = rows.withColumn("n", F.col("id") % 100).withColumn("event_date", day)
+    monkeypatch.setattr(W, "EVENTS_PER_FILE", 50)
+    assert W.by_date(sorted_days) is sorted_days
+    moved = W.by_date(mixed_days)
+    assert moved.count() == 400
+    assert moved.select("event_date", F.spark_partition_id()).distinct().count() < 120
+
+
+def test_staging_moves_events_before_they_are_unnested(spark, monkeypatch):
+    rows = [raw_row(event_timestamp=1709251200000000 + n, event_date=dt.date(2024, 3, 1 + n % 3),
+                    event_params=[param(f"p{k}", i=k) for k in range(5)]) for n in range(30)]
+    dealt, plain = [], type(spark.range(1)).repartitionByRange
+
+    def counted(df, *columns):
+        dealt.append(df.count())
+        return plain(df, *columns)
+
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", counted)
+    build = Build(spark, scratch_path(spark, "warehouse"))
+    W.build_staging(build, raw_df(spark, rows))
+    assert dealt == [30]
+    assert build.read("stg_event_params").count() == 150
