@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rows import param, raw_df, raw_row
 
-from playmetrics.operators import core
+from playmetrics.operators import core, quality
 from playmetrics.plans import warehouse as W
 from playmetrics.plans.releases import Build
-from playmetrics.session import scratch_path
+from playmetrics.session import materialize, scratch_path
 
 
 def test_only_repeated_keys_are_moved(spark):
@@ -57,6 +57,29 @@ def test_a_written_table_leaves_no_shuffle_files(spark):
     assert written.count() == 1000
 
 
+def test_a_stored_result_leaves_no_shuffle_files(spark):
+    counts = spark.range(0, 1000, numPartitions=4).groupBy((F.col("id") % 7).alias("n")).count()
+    before = shuffle_files(spark)
+    stored = materialize(counts)
+    for _ in range(50):  # Spark deletes them in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert stored.count() == counts.count() == 7
+
+
+def test_repeated_keys_and_orphans_are_counted_with_nulls(spark):
+    rows = spark.createDataFrame(
+        [("a", None), (None, "a"), ("a", "x"), ("a", "x"), ("a", "x"), (None, None), (None, None), ("b", "x")],
+        "event_id string, parameter_name string")
+    assert quality.core_params_duplicates(rows).collect() == [(2, 3)]
+    assert quality.core_params_duplicates(rows.where("event_id = 'b'")).collect() == [(0, 0)]
+    events = spark.createDataFrame([("a",), (None,)], "event_id string")
+    assert quality.core_params_orphans(rows, events).collect() == [(4,)]
+    assert quality.core_params_orphans(rows.where("event_id = 'a'"), events).collect() == [(0,)]
+
+
 def test_tables_that_lie_together_are_not_dealt_out_again(spark, monkeypatch):
     days = [dt.date(2024, 3, 1 + n % 3) for n in range(300)]
     rows = [raw_row(event_timestamp=1709251200000000 + n, event_date=day, event_params=[param("level", i=n)],
