@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rows import param, raw_df, raw_row
 
-from playmetrics.operators import core, quality
+from playmetrics.operators import core, facts, quality
 from playmetrics.plans import warehouse as W
 from playmetrics.plans.releases import Build
 from playmetrics.session import materialize, scratch_path
@@ -80,6 +80,17 @@ def test_repeated_keys_and_orphans_are_counted_with_nulls(spark):
     assert quality.core_params_orphans(rows.where("event_id = 'a'"), events).collect() == [(0,)]
 
 
+def test_marts_read_parameters_once(spark, monkeypatch):
+    rows = [raw_row(event_timestamp=1709251200000000 + n, event_params=[param("level", i=n)]) for n in range(3)]
+    build = Build(spark, scratch_path(spark, "warehouse"))
+    W.build_staging(build, raw_df(spark, rows))
+    W.build_core(build)
+    read, plain = [], facts.pivot_params
+    monkeypatch.setattr(facts, "pivot_params", lambda *args: read.append(args) or plain(*args))
+    W.build_marts(build)
+    assert len(read) == 1
+
+
 def test_tables_that_lie_together_are_not_dealt_out_again(spark, monkeypatch):
     days = [dt.date(2024, 3, 1 + n % 3) for n in range(300)]
     rows = [raw_row(event_timestamp=1709251200000000 + n, event_date=day, event_params=[param("level", i=n)],
